@@ -96,8 +96,7 @@ def melt_strings(df: DataFrame, columns: list[str], keep: list[str] | None = Non
     """
     keep = keep or []
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    kept = "".join(f", `{k}`" for k in keep)
-    return df.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, value)" + kept)
+    return df.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, value)", *[f"`{k}`" for k in keep])
 
 
 def rate_by_category(df: DataFrame, columns: list[str], label: str) -> DataFrame:
