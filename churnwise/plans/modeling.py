@@ -79,10 +79,11 @@ class Workspace:
 
     @classmethod
     def prepare(cls, spark: SparkSession, data_dir: str, gold: DataFrame | None = None,
-                seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> Workspace:
+                seed: int = SPLIT_SEED, test_share: float = TEST_SHARE,
+                presets: DataFrame | None = None) -> Workspace:
         gold = gold if gold is not None else gold_rows(spark, data_dir)
         split = M.holdout_split(gold, seed, test_share)
-        presets = M.read_presets(extracts.model_presets(spark, data_dir))
+        presets = M.read_presets(presets if presets is not None else extracts.model_presets(spark, data_dir))
         return cls(spark, data_dir, gold, split, presets, split.count())
 
     @property

@@ -62,7 +62,8 @@ class TableStore:
         if self.exists(name):
             current = self.spark.table(fq).schema
             fresh = self.spark.read.parquet(location).schema
-            if current != fresh and not partitioned:
+            if partitioned or current != fresh:
+                # Dropping an external table leaves its files in place.
                 self.spark.sql(f"DROP TABLE {fq}")
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {fq} SET LOCATION {_quote(location)}")
