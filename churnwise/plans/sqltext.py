@@ -39,12 +39,21 @@ def unreadable(col: str) -> str:
             f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND lower({t}) <> 'nan')")
 
 
-def projected(source: str = "churn_extract", extra: tuple[str, ...] = ()) -> str:
+def projected(source: str = "churn_extract", extra: tuple[str, ...] = (),
+              kept: tuple[str, ...] = KEPT) -> str:
     cols = [f"{parse(c)} AS {q(c)}" for c in schema.DECIMAL_COMMA_COLUMNS]
-    cols += [q(c) for c in KEPT] + [q(c) for c in extra]
+    cols += [q(c) for c in kept] + [q(c) for c in extra]
     return f"SELECT {', '.join(cols)} FROM {source}"
 
 
+def gold_features(source: str = "scoring_extract", extra: tuple[str, ...] = ()) -> str:
+    """Gold built from an extract without the label column."""
+    kept = tuple(c for c in KEPT if c != schema.LABEL_COLUMN)
+    required = tuple(c for c in REQUIRED if c != schema.LABEL_COLUMN)
+    silver_rows = f"SELECT * FROM ({projected(source, extra, kept)}) WHERE {required_ok(required)}"
+    return _fill(silver_rows, kept, extra)
+
+
 def required_ok(columns: tuple[str, ...] = REQUIRED) -> str:
     terms = []
     for c in columns:
@@ -60,9 +69,13 @@ def silver(source: str = "churn_extract", extra: tuple[str, ...] = ()) -> str:
 
 
 def gold(source: str = "churn_extract", extra: tuple[str, ...] = ()) -> str:
+    return _fill(silver(source, extra), KEPT, extra)
+
+
+def _fill(silver_sql: str, kept: tuple[str, ...], extra: tuple[str, ...]) -> str:
     fills = dict(schema.FILL_VALUES)
     cols = []
-    for c in schema.DECIMAL_COMMA_COLUMNS + KEPT:
+    for c in schema.DECIMAL_COMMA_COLUMNS + kept:
         if c in fills:
             typ = KEPT_TYPES[c]
             value = f"CAST(CAST('{fills[c]}' AS DOUBLE) AS INTEGER)" if typ == "int" else f"'{fills[c]}'"
@@ -72,4 +85,4 @@ def gold(source: str = "churn_extract", extra: tuple[str, ...] = ()) -> str:
     cols += [f"CASE WHEN {q(src)} IS NULL THEN 'Y' ELSE 'N' END AS {q(flag)}"
              for flag, src in schema.MISSING_FLAGS]
     cols += [q(c) for c in extra]
-    return f"SELECT {', '.join(cols)} FROM ({silver(source, extra)})"
+    return f"SELECT {', '.join(cols)} FROM ({silver_sql})"

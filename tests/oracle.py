@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,8 +31,12 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, str):
         return _norm(v.tolist(), digits)
+    if isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
+    elif isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     return v
 
 
