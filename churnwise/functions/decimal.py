@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Not-a-number, in any letter case, with optional surrounding white space.
 NAN_PATTERN = r"^\s*(?i:nan)\s*$"
+# Joins several texts so that one pattern can test them all (see numbers_pattern).
+JOIN_CHAR = "\u0001"
+
+
+def numbers_pattern(count: int, sep: str = JOIN_CHAR) -> str:
+    """A pattern matching exactly ``count`` numbers joined by ``sep``."""
+    one = NUMBER_PATTERN[1:-1]
+    if count == 1:
+        return NUMBER_PATTERN
+    return "^(?:" + one + sep + "){" + str(count - 1) + "}" + one + "$"
 
 
 def _col(c: str | Column) -> Column:

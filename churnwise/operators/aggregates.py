@@ -43,48 +43,36 @@ def grouped_median(df: DataFrame, keys: list[str | Column], columns: dict[str, s
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _stack(wide: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
-    rows = ", ".join(f"'{n}', " + ", ".join(f"`{f}__{n}`" for f in fields) for n in names)
-    return wide.selectExpr(f"stack({len(names)}, {rows}) as (column_name, {', '.join(fields)})")
+def _numbers_long(df: DataFrame, columns: list[str]) -> DataFrame:
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    return df.select(F.explode(F.array(*structs)).alias("_v")).select("_v.*")
 
 
 def quantile_profile(df: DataFrame, columns: list[str],
                      quantiles: tuple[float, ...] = (0.05, 0.25, 0.5, 0.75, 0.95),
                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Per column: count of non-null values and approximate quantiles as double."""
+    """Per column: count of non-null values and approximate quantiles as double.
+
+    The columns are turned into (column_name, value) rows and grouped by name,
+    so one small sketch aggregate serves every column.
+    """
     names = [f"p{round(q * 100):02d}" for q in quantiles]
-    aggs: list[Column] = []
-    for c in columns:
-        value = F.col(c).cast("double")
-        aggs.append(F.count(value).alias(f"values__{c}"))
-        aggs.append(F.percentile_approx(value, list(quantiles), accuracy).alias(f"q__{c}"))
-    stacked = _stack(df.agg(*aggs), columns, ["values", "q"])
-    return stacked.select(
-        "column_name",
-        F.col("values").cast("bigint").alias("values"),
-        *[F.col("q")[i].alias(n) for i, n in enumerate(names)],
-    )
+    agg = _numbers_long(df, columns).groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("values"),
+        F.percentile_approx("value", list(quantiles), accuracy).alias("q"))
+    return agg.select("column_name", "values", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: count, mean, sample standard deviation, min and max as double."""
-    aggs: list[Column] = []
-    for c in columns:
-        value = F.col(c).cast("double")
-        aggs += [
-            F.count(value).alias(f"count__{c}"),
-            F.avg(value).alias(f"mean__{c}"),
-            F.stddev_samp(value).alias(f"stddev__{c}"),
-            F.min(value).alias(f"min__{c}"),
-            F.max(value).alias(f"max__{c}"),
-        ]
-    stacked = _stack(df.agg(*aggs), columns, ["count", "mean", "stddev", "min", "max"])
-    return stacked.select(
-        "column_name", F.col("count").cast("bigint").alias("count"),
-        F.col("mean").cast("double").alias("mean"),
-        F.when(F.col("count") >= 2, F.col("stddev")).cast("double").alias("stddev"),
-        F.col("min").cast("double").alias("min"), F.col("max").cast("double").alias("max"),
-    )
+    agg = _numbers_long(df, columns).groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"))
+    return agg.select("column_name", "count", "mean",
+                      F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min", "max")
 
 
 def melt_strings(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:

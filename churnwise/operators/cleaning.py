@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.contract import SPARK_TYPES, ColumnContract
-from churnwise.functions.decimal import is_number_text, parse_decimal_comma
+from churnwise.functions.decimal import JOIN_CHAR, numbers_pattern, parse_decimal_comma
 
 FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
@@ -30,13 +30,14 @@ def check_columns(df: DataFrame, names: list[str]) -> None:
 
 
 def project_contract(df: DataFrame, contract: ColumnContract, strict: bool = False,
-                     extra: tuple[str, ...] = ()) -> DataFrame:
+                     extra: tuple[str, ...] = (), numbers_checked: bool = False) -> DataFrame:
     """Parse the decimal-comma columns and keep the others, in contract order.
 
     Columns the contract does not name are dropped (``extra`` keeps some, such
     as delivery columns, after the contract's); a missing contract column is an
     error, not a null column. Kept columns are cast to the contract type only if
-    they arrive with another type.
+    they arrive with another type. ``numbers_checked`` says every decimal-comma
+    value is already known to be a number, so the parse is a plain cast.
     """
     check_columns(df, contract.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -47,7 +48,10 @@ def project_contract(df: DataFrame, contract: ColumnContract, strict: bool = Fal
             src = F.col(rule.name)
             if not isinstance(types[rule.name], T.StringType):
                 src = src.cast("string")
-            exprs.append(parse_decimal_comma(src, strict).alias(rule.name))
+            if numbers_checked:
+                exprs.append(F.translate(src, ",", ".").cast("double").alias(rule.name))
+            else:
+                exprs.append(parse_decimal_comma(src, strict).alias(rule.name))
         elif types[rule.name] == target:
             exprs.append(F.col(rule.name))
         else:
@@ -115,20 +119,27 @@ def raw_required_present(df: DataFrame, contract: ColumnContract) -> Column:
     """Silver's row rule evaluated on the raw delivered columns.
 
     A decimal-comma value is present after parsing exactly when its text is a
-    number, so the rule needs no parsed value: the filter runs before the
-    projection and Catalyst never copies the 56 parse expressions into it. The
-    plain ``IS NOT NULL`` terms on kept columns reach the Parquet scan.
+    number, so the rule needs no parsed value and runs before the projection
+    (Catalyst then never copies the parse expressions into the filter). The
+    required decimal-comma columns are checked together: each must be non-null
+    (a term the Parquet scan receives), and their texts joined by a control
+    character must match one anchored pattern of that many numbers. A value
+    holding the joining character is no number and breaks the count, so the
+    combined test is exact. The plain ``IS NOT NULL`` terms on kept columns
+    also reach the scan.
     """
-    decimal = set(contract.decimal_columns)
-    terms = []
+    decimal = [c for c in contract.required_columns if c in set(contract.decimal_columns)]
+    terms = [F.col(c).isNotNull() for c in decimal]
+    if decimal:
+        joined = F.concat_ws(JOIN_CHAR, *[F.col(c).cast("string") for c in decimal])
+        terms.append(joined.rlike(numbers_pattern(len(decimal), JOIN_CHAR)))
     for name in contract.required_columns:
         if name in decimal:
-            terms.append(is_number_text(F.col(name).cast("string")))
-        else:
-            term = F.col(name).isNotNull()
-            if isinstance(df.schema[name].dataType, FLOAT_TYPES):
-                term = term & ~F.isnan(F.col(name))
-            terms.append(term)
+            continue
+        term = F.col(name).isNotNull()
+        if isinstance(df.schema[name].dataType, FLOAT_TYPES):
+            term = term & ~F.isnan(F.col(name))
+        terms.append(term)
     return reduce(lambda a, b: a & b, terms, F.lit(True))
 
 
@@ -140,7 +151,9 @@ def silver_table(bronze: DataFrame, contract: ColumnContract, strict: bool = Fal
     """
     check_columns(bronze, contract.columns)
     kept = bronze.where(raw_required_present(bronze, contract))
-    return project_contract(kept, contract, strict, extra)
+    # Every decimal-comma column is required, so the kept rows hold numbers only.
+    checked = set(contract.decimal_columns) <= set(contract.required_columns)
+    return project_contract(kept, contract, strict, extra, numbers_checked=checked)
 
 
 def gold_table(silver: DataFrame, contract: ColumnContract, extra: tuple[str, ...] = ()) -> DataFrame:

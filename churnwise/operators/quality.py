@@ -7,6 +7,8 @@ per-column counters are computed in a single ``agg`` and then unpivoted with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,54 +49,46 @@ def observe_rule(df: DataFrame, rule_name: str, rule_text: str) -> DataFrame:
     )
 
 
-def _unpivot(wide: DataFrame, names: list[str], fields: list[str], types: list[str]) -> DataFrame:
-    """Turn one wide row of ``<field>__<column>`` counters into one row per column."""
-    exprs = ", ".join(
-        [f"'{n}', " + ", ".join(f"`{f}__{n}`" for f in fields) for n in names]
-    )
-    cols = ", ".join(["column_name", *fields])
-    out = wide.selectExpr(f"stack({len(names)}, {exprs}) as ({cols})")
-    return out.select("column_name", *[F.col(f).cast(t).alias(f) for f, t in zip(fields, types)])
+def long_form(df: DataFrame, columns: list[str], values: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """One row per input row and column: ``column_name`` plus one value per entry of ``values``.
+
+    ``values`` maps an output name to a function of the column name giving a
+    Column of one fixed type. Profiles then group by ``column_name`` only: the
+    generated code stays small however many columns are profiled, and each
+    task sends one partial row per column to the shuffle.
+    """
+    names = list(values)
+    structs = [F.struct(F.lit(c).alias("column_name"), *[values[n](c).alias(n) for n in names])
+               for c in columns]
+    return df.select(F.explode(F.array(*structs)).alias("_v")).select("_v.*")
 
 
 def decimal_parse_report(df: DataFrame, contract: ColumnContract) -> DataFrame:
     """Per decimal-comma column: rows, null text, parsed numbers, NaN, unreadable."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    names = contract.decimal_columns
-    for n in names:
-        status = decimal_text_status(n)
-        aggs += [
-            F.count_if(status == "null").alias(f"null_text__{n}"),
-            F.count_if(status == "parsed").alias(f"parsed__{n}"),
-            F.count_if(status == "nan").alias(f"nan_values__{n}"),
-            F.count_if(status == "unreadable").alias(f"unreadable__{n}"),
-        ]
-    wide = df.agg(*aggs)
-    for n in names:
-        wide = wide.withColumn(f"rows__{n}", F.col("rows"))
-    fields = ["rows", "null_text", "parsed", "nan_values", "unreadable"]
-    return _unpivot(wide, names, fields, ["bigint"] * 5)
+    long = long_form(df, contract.decimal_columns, {"status": decimal_text_status})
+    status = F.col("status")
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(status == "null").cast("bigint").alias("null_text"),
+        F.count_if(status == "parsed").cast("bigint").alias("parsed"),
+        F.count_if(status == "nan").cast("bigint").alias("nan_values"),
+        F.count_if(status == "unreadable").cast("bigint").alias("unreadable"))
 
 
 def column_null_profile(df: DataFrame, contract: ColumnContract) -> DataFrame:
     """Per subscriber column: rows, nulls, null share, unreadable decimal text."""
-    names = contract.columns
     decimal = set(contract.decimal_columns)
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    for n in names:
-        aggs.append(F.count_if(F.col(n).isNull()).alias(f"nulls__{n}"))
-        if n in decimal:
-            aggs.append(F.count_if(is_unreadable(n)).alias(f"unreadable__{n}"))
-    wide = df.agg(*aggs)
-    extra = {f"rows__{n}": F.col("rows") for n in names}
-    extra.update({f"unreadable__{n}": F.lit(None).cast("bigint") for n in names if n not in decimal})
-    wide = wide.withColumns(extra)
-    out = _unpivot(wide, names, ["rows", "nulls", "unreadable"], ["bigint"] * 3)
-    return out.select(
-        "column_name", "rows", "nulls",
-        F.when(F.col("rows") > 0, F.col("nulls") / F.col("rows")).alias("null_share"),
-        "unreadable",
-    )
+    long = long_form(df, contract.columns, {
+        "is_null": lambda c: F.col(c).isNull().cast("int"),
+        "bad": lambda c: is_unreadable(c).cast("int") if c in decimal else F.lit(None).cast("int"),
+    })
+    agg = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.sum("is_null").cast("bigint").alias("nulls"),
+        F.sum("bad").cast("bigint").alias("unreadable"))
+    return agg.select("column_name", "rows", "nulls",
+                      F.when(F.col("rows") > 0, F.col("nulls") / F.col("rows")).alias("null_share"),
+                      "unreadable")
 
 
 def column_cardinality_profile(df: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
@@ -103,11 +97,10 @@ def column_cardinality_profile(df: DataFrame, columns: list[str], rsd: float = 0
     Values are compared as text. ``rsd`` is the relative standard deviation of
     the sketch; HyperLogLog++ is exact in practice for small counts.
     """
-    aggs: list[Column] = []
-    for n in columns:
-        aggs.append(F.approx_count_distinct(F.col(n).cast("string"), rsd).alias(f"approx_distinct__{n}"))
-        aggs.append(F.count_if(F.col(n).isNull()).alias(f"nulls__{n}"))
-    return _unpivot(df.agg(*aggs), columns, ["approx_distinct", "nulls"], ["bigint", "bigint"])
+    long = long_form(df, columns, {"value": lambda c: F.col(c).cast("string")})
+    return long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("nulls"))
 
 
 def failure_reasons(df: DataFrame, contract: ColumnContract) -> Column:

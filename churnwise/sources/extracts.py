@@ -22,12 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Cleaning an extract is CPU-bound (a regular expression per decimal-comma
+    value). A delivery stored as one large Parquet row group scans as a single
+    task; a round-robin repartition lets every core take part. A scan that
+    already has enough splits, as any large table does, is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def churn_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CHURN_EXTRACT)
+    return spread(read_table(spark, data_dir, CHURN_EXTRACT))
 
 
 def scoring_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SCORING_EXTRACT)
+    return spread(read_table(spark, data_dir, SCORING_EXTRACT))
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
