@@ -82,9 +82,19 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ('quality' = {_quote(quality)})")
 
     # --- reading -----------------------------------------------------------
+    def location(self, name: str) -> str:
+        """Where table ``name`` currently points."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
     def read(self, name: str) -> DataFrame:
-        """The whole table by name."""
-        return self.spark.table(self.qualified(name))
+        """The whole table as it is now, looked up by name.
+
+        The name is resolved to the table's current version once, so the
+        returned DataFrame keeps reading that version even if a later refresh
+        moves the name to a newer one.
+        """
+        return self.spark.read.parquet(self.location(name))
 
     def metadata(self, name: str) -> tuple[str | None, str | None]:
         """The table's comment and its ``quality`` property."""
