@@ -52,8 +52,13 @@ def audit_table(silver: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     Taken over silver, after the row drop and before any fill. ``at`` fixes the
     stamp for repeatable runs; by default it is the query's current time.
     """
+    return snapshot_stamp(approx_median(silver, ["lor", "income"]), at)
+
+
+def snapshot_stamp(df: DataFrame, at: dt.datetime | None = None, name: str = "snapshot_timestamp") -> DataFrame:
+    """Add one timestamp for the whole query: the run's time, or ``at`` for repeatable runs."""
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    return approx_median(silver, ["lor", "income"]).withColumn("snapshot_timestamp", stamp)
+    return df.withColumn(name, stamp)
 
 
 def silver_rows(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -6,9 +6,11 @@ with their input and output schemas in a model registry under the shared
 checkpoint folder.
 
 The presets in ``model_presets`` hold 600 and 400 trees. Fitting that many
-trees takes minutes even on small data, so the registered queries pass
-``max_trees=QUERY_TREE_BUDGET``; every result reports the tree count actually
-used, and ``max_trees=None`` fits the full preset.
+trees takes minutes even on small data, so by default the jobs cap the tree
+count at ``QUERY_TREE_BUDGET``; the session setting
+``spark.churnwise.queryTreeBudget`` changes the cap (a number, or ``full`` for
+the presets as listed), ``max_trees=None`` fits the full preset, and every
+result reports the tree count actually used.
 """
 
 from __future__ import annotations
@@ -30,6 +32,19 @@ from churnwise.sources.tables import TableStore
 from churnwise.workspace import fresh_folder
 
 QUERY_TREE_BUDGET = 20
+# Session setting that overrides the budget: a number of trees, or "full" for the presets.
+TREE_BUDGET_CONF = "spark.churnwise.queryTreeBudget"
+SESSION_BUDGET = -1
+
+
+def tree_budget(spark: SparkSession, max_trees: int | None) -> int | None:
+    """Resolve a job's tree cap: an explicit number, None (full preset), or the session's budget."""
+    if max_trees != SESSION_BUDGET:
+        return max_trees
+    value = spark.conf.get(TREE_BUDGET_CONF, None)
+    if value is None:
+        return QUERY_TREE_BUDGET
+    return None if value.strip().lower() == "full" else int(value)
 SPLIT_SEED = 67
 TEST_SHARE = 0.2
 PRESET_A = "preset_a"
@@ -97,6 +112,7 @@ class Workspace:
     def fit(self, model_type: str, max_trees: int | None, passthrough: bool = False,
             train: DataFrame | None = None, preset: M.BoostedPreset | None = None) -> Fitted:
         preset = preset or self.presets[model_type]
+        max_trees = tree_budget(self.spark, max_trees)
         numeric, categorical = M.split_features(self.gold.schema, schema.LABEL_COLUMN, schema.KEY_COLUMN)
         pipeline = M.churn_pipeline(categorical, numeric, preset, schema.LABEL_COLUMN, passthrough, max_trees)
         model = M.fit(pipeline, self.train if train is None else train)
@@ -163,25 +179,25 @@ def _train_and_score(spark: SparkSession, data_dir: str, model_type: str, max_tr
 
 
 def train_boosted_shallow(spark: SparkSession, data_dir: str,
-                          max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                          max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Preset A (shallow trees) fitted on the training side; the test side scored."""
     return _train_and_score(spark, data_dir, PRESET_A, max_trees)
 
 
 def train_boosted_deep(spark: SparkSession, data_dir: str,
-                       max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                       max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Preset B (deep trees) fitted on the same split and features; the test side scored."""
     return _train_and_score(spark, data_dir, PRESET_B, max_trees)
 
 
 def train_with_numeric_features(spark: SparkSession, data_dir: str,
-                                max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                                max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Preset A with the numeric columns passed through beside the one-hot categories."""
     return _train_and_score(spark, data_dir, PRESET_A, max_trees, passthrough=True)
 
 
 def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd",
-                  max_trees: int | None = QUERY_TREE_BUDGET, root: str | None = None,
+                  max_trees: int | None = SESSION_BUDGET, root: str | None = None,
                   store: TableStore | None = None) -> tuple[DataFrame, dict]:
     """Fit every preset on one split, evaluate on its test side, register, record runs."""
     root = root or fresh_folder(spark, "training")
@@ -206,14 +222,14 @@ def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd",
 
 
 def churn_model_training(spark: SparkSession, data_dir: str,
-                         max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                         max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Both presets trained on one split of gold, evaluated, saved; one run record each."""
     runs, _ = train_presets(spark, Workspace.prepare(spark, data_dir), max_trees=max_trees)
     return runs
 
 
 def champion_challenger(spark: SparkSession, data_dir: str,
-                        max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                        max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Both presets on one shared holdout, ranked by log loss, then recall, then name."""
     root = fresh_folder(spark, "champion")
     ws = Workspace.prepare(spark, data_dir)
@@ -229,7 +245,7 @@ def champion_challenger(spark: SparkSession, data_dir: str,
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str,
-                       max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                       max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Grid search of tree count, depth and rate on a validation fifth of the training side.
 
     With a tree budget, the grid's tree counts are scaled down in proportion
@@ -241,6 +257,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str,
     val = inner.where(F.col("is_val")).drop("is_val")
     base = ws.presets[PRESET_A]
     grid_trees = (100, 300)
+    max_trees = tree_budget(spark, max_trees)
     scale = 1.0 if max_trees is None else min(1.0, max_trees / max(grid_trees))
     rows = []
     for trees in grid_trees:
@@ -259,7 +276,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str,
 
 
 def kfold_model_evaluation(spark: SparkSession, data_dir: str, folds: int = 5,
-                           max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                           max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Five-fold cross-validated accuracy, log loss and recall of preset A; fold 0 holds the means."""
     gold = gold_rows(spark, data_dir)
     dealt = M.assign_folds(gold, folds, SPLIT_SEED)
@@ -299,7 +316,7 @@ def score_extract(model: PipelineModel, input_schema: T.StructType, extract: Dat
 
 
 def saved_churn_model(spark: SparkSession, data_dir: str, model_type: str = PRESET_A,
-                      max_trees: int | None = QUERY_TREE_BUDGET) -> tuple[PipelineModel, T.StructType]:
+                      max_trees: int | None = SESSION_BUDGET) -> tuple[PipelineModel, T.StructType]:
     """Train and register a model, then load it back from the registry as scoring jobs do."""
     ws = Workspace.prepare(spark, data_dir)
     fitted = ws.fit(model_type, max_trees)
@@ -309,7 +326,7 @@ def saved_churn_model(spark: SparkSession, data_dir: str, model_type: str = PRES
 
 
 def batch_score_subscribers(spark: SparkSession, data_dir: str,
-                            max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                            max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Score the scoring extract with a saved churn model after checking its input schema."""
     model, inputs = saved_churn_model(spark, data_dir, max_trees=max_trees)
     return score_extract(model, inputs, extracts.scoring_extract(spark, data_dir),
@@ -330,7 +347,7 @@ def risk_segments(scores: DataFrame, low: float = 0.4, high: float = 0.7) -> Dat
 
 
 def churn_risk_segments(spark: SparkSession, data_dir: str,
-                        max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                        max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Low, medium and high churn-risk segments of the scored subscribers."""
     return risk_segments(batch_score_subscribers(spark, data_dir, max_trees))
 
@@ -349,7 +366,7 @@ def top_risk(scores: DataFrame, k: int = 100) -> DataFrame:
 
 
 def top_risk_subscribers(spark: SparkSession, data_dir: str, k: int = 100,
-                         max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                         max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Retention list: the k scored accounts with the highest churn probability."""
     return top_risk(batch_score_subscribers(spark, data_dir, max_trees), k)
 
@@ -362,14 +379,14 @@ def model_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- evaluation ------------------------------------------------------------------------------
 def lift_by_decile(spark: SparkSession, data_dir: str,
-                   max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                   max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Cumulative lift of preset A on the holdout, per probability decile."""
     scored = train_boosted_shallow(spark, data_dir, max_trees)
     return M.lift_table(scored, schema.LABEL_COLUMN, "probability", schema.KEY_COLUMN)
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str,
-                       max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                       max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Accuracy and recall of preset A on the holdout per value of area, crclscod, marital, income."""
     ws = Workspace.prepare(spark, data_dir)
     fitted = ws.fit(PRESET_A, max_trees)
@@ -379,7 +396,7 @@ def metrics_by_segment(spark: SparkSession, data_dir: str,
 
 
 def saved_model_roundtrip(spark: SparkSession, data_dir: str,
-                          max_trees: int | None = QUERY_TREE_BUDGET) -> DataFrame:
+                          max_trees: int | None = SESSION_BUDGET) -> DataFrame:
     """Save preset A with its schemas, load it in a new session, and score the test side with both."""
     ws = Workspace.prepare(spark, data_dir)
     fitted = ws.fit(PRESET_A, max_trees)
