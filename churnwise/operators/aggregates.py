@@ -43,6 +43,16 @@ def grouped_median(df: DataFrame, keys: list[str | Column], columns: dict[str, s
     return df.groupBy(*keys).agg(*aggs)
 
 
+def every_column(result: DataFrame, columns: list[str], zeros: list[str]) -> DataFrame:
+    """One row per profiled column even when the input has no rows.
+
+    The column list is fixed by the schema, so joining it to the result is a
+    join against a tiny table; counts of absent columns become 0.
+    """
+    names = result.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(result, "column_name", "left").fillna({z: 0 for z in zeros})
+
+
 def _numbers_long(df: DataFrame, columns: list[str]) -> DataFrame:
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
     return df.select(F.explode(F.array(*structs)).alias("_v")).select("_v.*")
@@ -60,7 +70,8 @@ def quantile_profile(df: DataFrame, columns: list[str],
     agg = _numbers_long(df, columns).groupBy("column_name").agg(
         F.count("value").cast("bigint").alias("values"),
         F.percentile_approx("value", list(quantiles), accuracy).alias("q"))
-    return agg.select("column_name", "values", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+    out = agg.select("column_name", "values", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+    return every_column(out, columns, ["values"])
 
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -71,8 +82,9 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
         F.max("value").alias("max"))
-    return agg.select("column_name", "count", "mean",
-                      F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min", "max")
+    out = agg.select("column_name", "count", "mean",
+                     F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min", "max")
+    return every_column(out, columns, ["count"])
 
 
 def melt_strings(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from churnwise.operators.ranking import global_rank
 from churnwise.workspace import ensure_checkpoint_dir
 
 CATEGORICAL_TYPES = (T.StringType, T.BooleanType)
+COMPLETE_MARKER = "_COMPLETE"
 ROWS_PER_TRAINING_PARTITION = 500_000
 
 
@@ -349,18 +350,32 @@ class ModelRegistry:
         out = []
         for st in fs.listStatus(path):
             n = st.getPath().getName()
-            if n.startswith("v") and n[1:].isdigit():
+            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), COMPLETE_MARKER)
+            if n.startswith("v") and n[1:].isdigit() and fs.exists(done):
                 out.append(int(n[1:]))
         return sorted(out)
 
+    def _next_version(self, name: str) -> int:
+        """One past every version folder, finished or not, so a retry never reuses a folder."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._dir(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return 1
+        taken = [int(st.getPath().getName()[1:]) for st in fs.listStatus(path)
+                 if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()]
+        return max(taken, default=0) + 1
+
     def register(self, name: str, model: PipelineModel, input_schema: T.StructType,
                  output_schema: T.StructType, run: dict) -> str:
-        version = (self.versions(name) or [0])[-1] + 1
+        version = self._next_version(name)
         base = f"{self._dir(name)}/v{version}"
         model.write().overwrite().save(f"{base}/model")
         self._write_text(f"{base}/signature", json.dumps(
             {"inputs": json.loads(input_schema.json()), "outputs": json.loads(output_schema.json())}))
         self._write_text(f"{base}/run", json.dumps({**run, "registered_at": time.time()}, default=str))
+        # Written last: a version without it was interrupted and is never loaded.
+        self._write_text(f"{base}/{COMPLETE_MARKER}", "complete")
         return base
 
     def load(self, name: str, version: int | None = None) -> tuple[PipelineModel, T.StructType, T.StructType]:

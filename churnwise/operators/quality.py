@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.contract import ColumnContract
+from churnwise.operators.aggregates import every_column
 from churnwise.functions.decimal import decimal_text_status, is_nan_text, is_unreadable
 
 
@@ -67,12 +68,13 @@ def decimal_parse_report(df: DataFrame, contract: ColumnContract) -> DataFrame:
     """Per decimal-comma column: rows, null text, parsed numbers, NaN, unreadable."""
     long = long_form(df, contract.decimal_columns, {"status": decimal_text_status})
     status = F.col("status")
-    return long.groupBy("column_name").agg(
+    out = long.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(status == "null").cast("bigint").alias("null_text"),
         F.count_if(status == "parsed").cast("bigint").alias("parsed"),
         F.count_if(status == "nan").cast("bigint").alias("nan_values"),
         F.count_if(status == "unreadable").cast("bigint").alias("unreadable"))
+    return every_column(out, contract.decimal_columns, ["rows", "null_text", "parsed", "nan_values", "unreadable"])
 
 
 def column_null_profile(df: DataFrame, contract: ColumnContract) -> DataFrame:
@@ -86,9 +88,11 @@ def column_null_profile(df: DataFrame, contract: ColumnContract) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum("is_null").cast("bigint").alias("nulls"),
         F.sum("bad").cast("bigint").alias("unreadable"))
-    return agg.select("column_name", "rows", "nulls",
+    out = every_column(agg, contract.columns, ["rows", "nulls"])
+    unreadable = F.when(F.col("column_name").isin(*decimal), F.coalesce(F.col("unreadable"), F.lit(0)))
+    return out.select("column_name", "rows", "nulls",
                       F.when(F.col("rows") > 0, F.col("nulls") / F.col("rows")).alias("null_share"),
-                      "unreadable")
+                      unreadable.cast("bigint").alias("unreadable"))
 
 
 def column_cardinality_profile(df: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
@@ -98,9 +102,10 @@ def column_cardinality_profile(df: DataFrame, columns: list[str], rsd: float = 0
     the sketch; HyperLogLog++ is exact in practice for small counts.
     """
     long = long_form(df, columns, {"value": lambda c: F.col(c).cast("string")})
-    return long.groupBy("column_name").agg(
+    out = long.groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"),
         F.count_if(F.col("value").isNull()).cast("bigint").alias("nulls"))
+    return every_column(out, columns, ["approx_distinct", "nulls"])
 
 
 def failure_reasons(df: DataFrame, contract: ColumnContract) -> Column:
