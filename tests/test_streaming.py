@@ -101,3 +101,15 @@ def test_layers_per_batch(spark, landing):
     ingest.run()
     gold = ingest.gold().collect()
     assert [(r["id"], r["v"], r["t"]) for r in gold] == [(1, 1.5, "none")]
+
+
+def test_first_batch_with_drifted_header_keeps_contract_layout(spark, landing):
+    folder, state = landing
+    base = time.time() - 1000
+    _write(folder, "a.csv", "id;t;y\n1;a;1\n", base)
+    _write(folder, "b.csv", "id;v;t;y\n2;2,5;b;0\n", base + 1)
+    ingest = LandingIngest(spark, folder, state, CONTRACT)
+    ingest.run()
+    bronze = ingest.bronze()
+    assert bronze.columns[:4] == ["id", "v", "t", "y"]
+    assert sorted((r["id"], r["v"], r["t"]) for r in bronze.collect()) == [(1, None, "a"), (2, "2,5", "b")]
