@@ -8,6 +8,7 @@ metric rows reach the driver.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import time
@@ -22,12 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.contract import type_name
-from churnwise.operators.ranking import global_rank
+from churnwise.operators.ranking import global_rank, values_at_ranks
 from churnwise.workspace import ensure_checkpoint_dir
 
 CATEGORICAL_TYPES = (T.StringType, T.BooleanType)
 COMPLETE_MARKER = "_COMPLETE"
-ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 # --- feature roles -------------------------------------------------------------
@@ -62,36 +62,47 @@ def split_features(schema: T.StructType, label: str, key: str) -> tuple[list[str
 
 
 # --- exact, repeatable splits ------------------------------------------------------
-def _seeded_order(df: DataFrame, seed: int) -> list[Column]:
-    cols = [F.col(c) for c in df.columns]
-    return [F.xxhash64(F.lit(seed), *cols), F.xxhash64(F.lit(seed + 1), *cols)]
+def deal_rows(df: DataFrame, sizes: list[int], seed: int, name: str) -> DataFrame:
+    """Number rows 1 to len(sizes) so that exactly ``sizes[i]`` rows get each number but the last.
+
+    The choice depends only on the seed and the rows' values. Rows are compared by
+    a seeded hash: a few of its values part the groups, and only copies of the line
+    at such a value are counted out, so no row is sorted or moved.
+    """
+    cols = df.columns
+    line = F.xxhash64(F.lit(seed), *[part for c in cols for part in (F.col(c), F.col(c).isNull())])
+    ends = list(itertools.accumulate(sizes))[:-1]
+    hashed = df.withColumn("_h", line)
+    cuts = values_at_ranks(hashed.select("_h"), "_h", [end for end in ends if end > 0])
+    if not cuts:
+        return df.withColumn(name, F.lit(len(sizes)))
+    values = sorted({value for value, _ in cuts.values()})
+    number = F.lit(1 + sum(end <= 0 for end in ends))
+    apart = number + sum(((F.col("_h") > value).cast("int") for value, _ in cuts.values()), F.lit(0))
+    clear = hashed.where(~F.col("_h").isin(values)).withColumn(name, apart.cast("int")).drop("_h")
+    at_cut = hashed.where(F.col("_h").isin(values)).groupBy(*cols, "_h").agg(F.count(F.lit(1)).alias("_copies"))
+    smaller = F.create_map(*[F.lit(x) for value, before in sorted(set(cuts.values())) for x in (value, before)])
+    earlier = F.coalesce(F.sum("_copies").over(
+        Window.partitionBy("_h").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = at_cut.withColumn("_before", smaller[F.col("_h")] + earlier) \
+        .withColumn("_place", F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_copies"))))
+    counted = number + sum(((F.col("_place") > end).cast("int") for end in cuts), F.lit(0))
+    return clear.unionByName(placed.withColumn(name, counted.cast("int")).select(*cols, name))
 
 
 def holdout_split(df: DataFrame, seed: int = 67, test_share: float = 0.2,
                   flag: str = "is_test") -> DataFrame:
-    """Mark exactly ceil(test_share·n) rows as test, chosen by a seeded hash of their values.
-
-    The choice depends only on the seed and the rows: the rows with the
-    smallest hashes form the test side, ranked exactly across the cluster. The
-    result is checkpointed, which also cuts the lineage before iterative
-    training reads it many times.
-    """
+    """Mark exactly ceil(test_share·n) rows as test, chosen by a seeded hash of their values."""
     n = df.count()
     n_test = math.ceil(test_share * n - 1e-9)
-    salted = df.withColumn("_salt", F.rand(seed))
-    ranked = global_rank(salted, _seeded_order(df, seed), "_rank", spread=["_salt"])
-    return ranked.withColumn(flag, F.col("_rank") <= n_test).drop("_rank", "_salt")
+    dealt = deal_rows(df, [n_test, n - n_test], seed, "_side")
+    return dealt.withColumn(flag, F.col("_side") == 1).drop("_side")
 
 
 def assign_folds(df: DataFrame, folds: int = 5, seed: int = 67, name: str = "fold") -> DataFrame:
-    """Deal rows into ``folds`` folds whose sizes differ by at most one, by seeded hash rank."""
-    salted = df.withColumn("_salt", F.rand(seed))
-    ranked = global_rank(salted, _seeded_order(df, seed), "_rank", spread=["_salt"])
-    return ranked.withColumn(name, ((F.col("_rank") - 1) % folds + 1).cast("int")).drop("_rank", "_salt")
-
-
-def training_partitions(rows: int) -> int:
-    return max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+    """Deal rows into ``folds`` folds whose sizes differ by at most one, by seeded hash."""
+    n = df.count()
+    return deal_rows(df, [n // folds + (k < n % folds) for k in range(folds)], seed, name)
 
 
 # --- one-hot vocabulary ------------------------------------------------------------
@@ -164,10 +175,9 @@ class BoostedPreset:
             out.append(f"subsample_freq={self.subsample_freq} (rows are drawn for every tree)")
         return out
 
-    def classifier(self, label: str, features: str = "features", max_trees: int | None = None) -> GBTClassifier:
-        trees = self.n_estimators if max_trees is None else min(self.n_estimators, max_trees)
+    def classifier(self, label: str, features: str = "features") -> GBTClassifier:
         return GBTClassifier(
-            labelCol=label, featuresCol=features, maxIter=int(trees), stepSize=float(self.learning_rate),
+            labelCol=label, featuresCol=features, maxIter=int(self.n_estimators), stepSize=float(self.learning_rate),
             maxDepth=int(self.max_depth), subsamplingRate=float(self.subsample),
             featureSubsetStrategy=str(float(self.colsample_bytree)),
             minInstancesPerNode=int(self.min_child_samples or 1), seed=int(self.random_state),
@@ -176,11 +186,11 @@ class BoostedPreset:
 
 def read_presets(presets: DataFrame) -> dict[str, BoostedPreset]:
     """The presets table (one row per model type; a fixed, tiny table)."""
-    return {r["model_type"]: BoostedPreset.from_row(r) for r in presets.limit(1000).collect()}
+    return {r["model_type"]: BoostedPreset.from_row(r) for r in presets.collect()}
 
 
 def churn_pipeline(categorical: list[str], numeric: list[str], preset: BoostedPreset, label: str,
-                   passthrough: bool = False, max_trees: int | None = None) -> Pipeline:
+                   passthrough: bool = False) -> Pipeline:
     """Encoder and classifier as one unit.
 
     Each categorical column gets one 0/1 slot per training category, sorted;
@@ -195,7 +205,7 @@ def churn_pipeline(categorical: list[str], numeric: list[str], preset: BoostedPr
         OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=(numeric if passthrough else []) + vec, outputCol="features",
                         handleInvalid="error"),
-        preset.classifier(label, max_trees=max_trees),
+        preset.classifier(label),
     ]
     return Pipeline(stages=stages)
 
@@ -205,11 +215,10 @@ def with_booleans_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("string") for c in bools}) if bools else df
 
 
-def fit(pipeline: Pipeline, train: DataFrame, rows: int | None = None) -> PipelineModel:
-    """Fit on a training frame spread over partitions sized to its row count."""
+def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit on a training frame whose partitions Spark has evened out by size."""
     ensure_checkpoint_dir(train.sparkSession)
-    rows = train.count() if rows is None else rows
-    return pipeline.fit(train.repartition(training_partitions(rows)))
+    return pipeline.fit(train.hint("rebalance"))
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -265,8 +274,8 @@ def confusion_report(scored: DataFrame, label: str = "y", prob: str = "p",
 def lift_table(scored: DataFrame, label: str, prob: str, key: str, deciles: int = 10) -> DataFrame:
     """Cumulative lift per probability decile (rank 1 = highest probability)."""
     n = scored.count()
-    ranked = global_rank(scored.select(key, label, prob),
-                         [F.col(prob).desc(), F.col(key).asc_nulls_last()], "_r")
+    salted = scored.select(key, label, prob, F.rand(0).alias("_salt"))
+    ranked = global_rank(salted, [F.col(prob).desc(), F.col(key).asc_nulls_last()], "_r", spread=["_salt"])
     decile = F.ceil(F.lit(deciles) * F.col("_r") / F.lit(n)).cast("int")
     per = ranked.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -378,8 +387,14 @@ class ModelRegistry:
         self._write_text(f"{base}/{COMPLETE_MARKER}", "complete")
         return base
 
-    def load(self, name: str, version: int | None = None) -> tuple[PipelineModel, T.StructType, T.StructType]:
-        version = version or self.versions(name)[-1]
+    def aliased(self, name: str, alias: str) -> int:
+        """The version that an alias names."""
+        return int(json.loads(self._read_text(f"{self._dir(name)}/aliases/{alias}"))["version"])
+
+    def load(self, name: str, version: int | None = None,
+             alias: str | None = None) -> tuple[PipelineModel, T.StructType, T.StructType]:
+        """A saved model with its schemas: a version, the one behind an alias, or the latest."""
+        version = self.aliased(name, alias) if alias else version or self.versions(name)[-1]
         base = f"{self._dir(name)}/v{version}"
         sig = json.loads(self._read_text(f"{base}/signature"))
         return (PipelineModel.load(f"{base}/model"), T.StructType.fromJson(sig["inputs"]),

@@ -95,7 +95,7 @@ def column_null_profile(df: DataFrame, contract: ColumnContract) -> DataFrame:
                       unreadable.cast("bigint").alias("unreadable"))
 
 
-def column_cardinality_profile(df: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
+def column_cardinality_profile(df: DataFrame, columns: list[str], rsd: float = 0.005) -> DataFrame:
     """Per column: approximate distinct non-null values (HyperLogLog++) and exact nulls.
 
     Values are compared as text. ``rsd`` is the relative standard deviation of

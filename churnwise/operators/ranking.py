@@ -55,6 +55,30 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank",
     return frozen.withColumn(rank_name, offset + position + 1).drop("_pid")
 
 
+def values_at_ranks(df: DataFrame, column: str, ranks: list[int]) -> dict[int, tuple[int, int]]:
+    """For each rank the value at it, counted from 1 upwards, and how many rows have smaller ones.
+
+    ``column`` holds 64-bit hashes. Rows are counted by the first bits of their
+    value, then by more bits for the prefixes that hold a wanted rank only, so a few
+    thousand counts reach Spark's driver whatever the number of rows.
+    """
+    found, known_bits = {rank: (0, 0) for rank in ranks}, 0
+    for bits in (12, 24, 36, 48, 64) if ranks else ():
+        prefix = F.shiftright(column, 64 - bits) if bits < 64 else F.col(column)
+        inside = F.shiftright(column, 64 - known_bits).isin([p for p, _ in found.values()]) if known_bits else F.lit(True)
+        counts = sorted(tuple(r) for r in df.where(inside).groupBy(prefix.alias("p")).count().collect())
+        for rank, (start, smaller) in found.items():
+            for p, n in counts:
+                if known_bits and p >> (bits - known_bits) != start:
+                    continue
+                if smaller + n >= rank:
+                    found[rank] = p, smaller
+                    break
+                smaller += n
+        known_bits = bits
+    return found
+
+
 def order_statistics(df: DataFrame, group: str, value: str, targets: DataFrame,
                      partitions: int | None = None) -> DataFrame:
     """The ``r``-th smallest ``value`` per ``group`` for each wanted rank.
@@ -62,8 +86,8 @@ def order_statistics(df: DataFrame, group: str, value: str, targets: DataFrame,
     ``targets`` holds ``(group, r)`` rows. Returns ``(group, r, value)``; a
     rank beyond the group's size gives no row.
     """
-    ranked = global_rank(df.select(group, value), [F.col(group), F.col(value)], "_g",
-                         partitions, spread=[value])
+    ranked = global_rank(df.select(group, value, F.rand(0).alias("_salt")), [F.col(group), F.col(value)], "_g",
+                         partitions, spread=["_salt"])
     starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
     local = ranked.join(F.broadcast(starts), group).withColumn("r", F.col("_g") - F.col("_start") + 1)
     return local.join(targets, [group, "r"]).select(group, "r", value)

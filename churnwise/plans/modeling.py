@@ -5,18 +5,20 @@ gradient-boosted trees) fitted on the executors. Fitted pipelines are saved
 with their input and output schemas in a model registry under the shared
 checkpoint folder.
 
-The presets in ``model_presets`` hold 600 and 400 trees. Fitting that many
-trees takes minutes even on small data, so by default the jobs cap the tree
-count at ``QUERY_TREE_BUDGET``; the session setting
-``spark.churnwise.queryTreeBudget`` changes the cap (a number, or ``full`` for
-the presets as listed), ``max_trees=None`` fits the full preset, and every
-result reports the tree count actually used.
+Presets are always fitted in full. A model depends only on the rows, the split
+and the preset, so it is kept under a name made from these: whatever scores or
+evaluates loads it and trains only where there is none yet.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,22 +31,8 @@ from churnwise.operators.cleaning import scoring_table
 from churnwise.plans.layers import gold_rows
 from churnwise.sources import extracts
 from churnwise.sources.tables import TableStore
-from churnwise.workspace import fresh_folder
-
-QUERY_TREE_BUDGET = 20
-# Session setting that overrides the budget: a number of trees, or "full" for the presets.
-TREE_BUDGET_CONF = "spark.churnwise.queryTreeBudget"
-SESSION_BUDGET = -1
-
-
-def tree_budget(spark: SparkSession, max_trees: int | None) -> int | None:
-    """Resolve a job's tree cap: an explicit number, None (full preset), or the session's budget."""
-    if max_trees != SESSION_BUDGET:
-        return max_trees
-    value = spark.conf.get(TREE_BUDGET_CONF, None)
-    if value is None:
-        return QUERY_TREE_BUDGET
-    return None if value.strip().lower() == "full" else int(value)
+from churnwise.workspace import fresh_folder, shared_root, stored
+
 SPLIT_SEED = 67
 TEST_SHARE = 0.2
 PRESET_A = "preset_a"
@@ -81,25 +69,44 @@ class Fitted:
         return (self.numeric if self.passthrough else []) + self.categorical
 
 
+PARALLEL_FITS = 4  # models fitted side by side; a boosted tree leaves much of a cluster idle
+
+
+def side_by_side(spark: SparkSession, jobs: list[Callable]) -> list:
+    """Run independent jobs in a few threads and return their results in order."""
+    with ThreadPool(min(PARALLEL_FITS, len(jobs))) as pool:
+        return pool.map(lambda job: job(), [inheritable_thread_target(spark)(job) for job in jobs])
+
+
 @dataclass
 class Workspace:
     """Gold, its split and the presets for one training run."""
 
     spark: SparkSession
-    data_dir: str
     gold: DataFrame
-    split: DataFrame
     presets: dict[str, M.BoostedPreset]
-    dataset_size: int
+    seed: int = SPLIT_SEED
+    test_share: float = TEST_SHARE
 
     @classmethod
     def prepare(cls, spark: SparkSession, data_dir: str, gold: DataFrame | None = None,
-                seed: int = SPLIT_SEED, test_share: float = TEST_SHARE,
                 presets: DataFrame | None = None) -> Workspace:
         gold = gold if gold is not None else gold_rows(spark, data_dir)
-        split = M.holdout_split(gold, seed, test_share)
-        presets = M.read_presets(presets if presets is not None else extracts.model_presets(spark, data_dir))
-        return cls(spark, data_dir, gold, split, presets, split.count())
+        return cls(spark, gold, M.read_presets(presets if presets is not None else extracts.model_presets(spark, data_dir)))
+
+    @cached_property
+    def contents(self) -> tuple[int, int]:
+        """Row count and an order-free checksum of gold."""
+        line = F.xxhash64(*[part for c in self.gold.columns for part in (F.col(c), F.col(c).isNull())])
+        return tuple(self.gold.agg(F.count(F.lit(1)), F.coalesce(F.sum(line.cast("decimal(38,0)")), F.lit(0))).first())
+
+    @property
+    def dataset_size(self) -> int:
+        return self.contents[0]
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return stored(M.holdout_split(self.gold, self.seed, self.test_share), "split")
 
     @property
     def train(self) -> DataFrame:
@@ -109,14 +116,23 @@ class Workspace:
     def test(self) -> DataFrame:
         return self.split.where(F.col("is_test")).drop("is_test")
 
-    def fit(self, model_type: str, max_trees: int | None, passthrough: bool = False,
-            train: DataFrame | None = None, preset: M.BoostedPreset | None = None) -> Fitted:
-        preset = preset or self.presets[model_type]
-        max_trees = tree_budget(self.spark, max_trees)
+    def fit(self, preset: M.BoostedPreset, train: DataFrame, passthrough: bool = False) -> Fitted:
+        numeric, categorical = M.split_features(self.gold.schema, schema.LABEL_COLUMN, schema.KEY_COLUMN)
+        pipeline = M.churn_pipeline(categorical, numeric, preset, schema.LABEL_COLUMN, passthrough)
+        return Fitted(M.fit(pipeline, train), preset, numeric, categorical, passthrough)
+
+    def fitted(self, model_type: str, passthrough: bool = False) -> Fitted:
+        """The stored model of this gold, split and preset; fitted and stored if there is none."""
+        preset = self.presets[model_type]
+        made_from = repr((self.contents, self.gold.dtypes, self.seed, self.test_share, preset, passthrough))
+        name = hashlib.sha256(made_from.encode()).hexdigest()[:32]
+        registry = M.ModelRegistry(self.spark, f"{shared_root(self.spark)}/churnwise/fitted-models")
         numeric, categorical = M.split_features(self.gold.schema, schema.LABEL_COLUMN, schema.KEY_COLUMN)
-        pipeline = M.churn_pipeline(categorical, numeric, preset, schema.LABEL_COLUMN, passthrough, max_trees)
-        model = M.fit(pipeline, self.train if train is None else train)
-        return Fitted(model, preset, numeric, categorical, passthrough)
+        if registry.versions(name):
+            return Fitted(registry.load(name)[0], preset, numeric, categorical, passthrough)
+        fitted = self.fit(preset, self.train, passthrough)
+        registry.register(name, fitted.model, feature_schema(self.gold), OUTPUT_SCHEMA, {"made_from": made_from})
+        return fitted
 
     def offered_features(self) -> list[str]:
         numeric, categorical = M.split_features(self.gold.schema, schema.LABEL_COLUMN, schema.KEY_COLUMN)
@@ -127,8 +143,8 @@ def _register(spark: SparkSession, ws: Workspace, fitted: Fitted, environment: s
               root: str | None = None, metrics: dict | None = None) -> tuple[M.ModelRegistry, str]:
     registry = M.ModelRegistry(spark, root or fresh_folder(spark, "models"), environment)
     run = {"model_type": fitted.preset.model_type, "n_estimators": fitted.trees,
-           "preset_n_estimators": fitted.preset.n_estimators, "unsupported": fitted.preset.unsupported(),
-           "features_used": fitted.features_used, "dataset_size": ws.dataset_size, **(metrics or {})}
+           "unsupported": fitted.preset.unsupported(), "features_used": fitted.features_used,
+           "dataset_size": ws.dataset_size, **(metrics or {})}
     path = registry.register(model_name(fitted.preset.model_type), fitted.model,
                              feature_schema(ws.gold), OUTPUT_SCHEMA, run)
     return registry, path
@@ -169,41 +185,38 @@ def encoded_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- training --------------------------------------------------------------------------
-def _train_and_score(spark: SparkSession, data_dir: str, model_type: str, max_trees: int | None,
+def _train_and_score(spark: SparkSession, data_dir: str, model_type: str, presets: DataFrame | None,
                      passthrough: bool = False) -> DataFrame:
-    ws = Workspace.prepare(spark, data_dir)
-    fitted = ws.fit(model_type, max_trees, passthrough)
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    fitted = ws.fitted(model_type, passthrough)
     scored = M.score(fitted.model, ws.test, [schema.KEY_COLUMN, schema.LABEL_COLUMN])
     _register(spark, ws, fitted, metrics=_metrics_row(scored))
     return scored.select(*TEST_VIEW)
 
 
-def train_boosted_shallow(spark: SparkSession, data_dir: str,
-                          max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def train_boosted_shallow(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Preset A (shallow trees) fitted on the training side; the test side scored."""
-    return _train_and_score(spark, data_dir, PRESET_A, max_trees)
+    return _train_and_score(spark, data_dir, PRESET_A, presets)
 
 
-def train_boosted_deep(spark: SparkSession, data_dir: str,
-                       max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def train_boosted_deep(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Preset B (deep trees) fitted on the same split and features; the test side scored."""
-    return _train_and_score(spark, data_dir, PRESET_B, max_trees)
+    return _train_and_score(spark, data_dir, PRESET_B, presets)
 
 
-def train_with_numeric_features(spark: SparkSession, data_dir: str,
-                                max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def train_with_numeric_features(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Preset A with the numeric columns passed through beside the one-hot categories."""
-    return _train_and_score(spark, data_dir, PRESET_A, max_trees, passthrough=True)
+    return _train_and_score(spark, data_dir, PRESET_A, presets, passthrough=True)
 
 
-def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd",
-                  max_trees: int | None = SESSION_BUDGET, root: str | None = None,
+def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd", root: str | None = None,
                   store: TableStore | None = None) -> tuple[DataFrame, dict]:
     """Fit every preset on one split, evaluate on its test side, register, record runs."""
     root = root or fresh_folder(spark, "training")
     records, fitted_models = [], {}
-    for model_type in sorted(ws.presets):
-        fitted = ws.fit(model_type, max_trees)
+    model_types = sorted(ws.presets)
+    models = side_by_side(spark, [partial(ws.fitted, model_type) for model_type in model_types])
+    for model_type, fitted in zip(model_types, models, strict=True):
         scored = M.score(fitted.model, ws.test, [schema.KEY_COLUMN, schema.LABEL_COLUMN])
         metrics = _metrics_row(scored)
         _register(spark, ws, fitted, environment, root, metrics)
@@ -221,19 +234,17 @@ def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd",
     return runs, fitted_models
 
 
-def churn_model_training(spark: SparkSession, data_dir: str,
-                         max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def churn_model_training(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Both presets trained on one split of gold, evaluated, saved; one run record each."""
-    runs, _ = train_presets(spark, Workspace.prepare(spark, data_dir), max_trees=max_trees)
+    runs, _ = train_presets(spark, Workspace.prepare(spark, data_dir, presets=presets))
     return runs
 
 
-def champion_challenger(spark: SparkSession, data_dir: str,
-                        max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def champion_challenger(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Both presets on one shared holdout, ranked by log loss, then recall, then name."""
     root = fresh_folder(spark, "champion")
-    ws = Workspace.prepare(spark, data_dir)
-    runs, _ = train_presets(spark, ws, max_trees=max_trees, root=root)
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    runs, _ = train_presets(spark, ws, root=root)
     order = Window.orderBy(F.col("log_loss").asc(), F.col("recall").desc(), F.col("model_type").asc())
     ranked = runs.withColumn("rank", F.row_number().over(order).cast("int")).withColumn(
         "role", F.when(F.col("rank") == 1, F.lit("champion")).otherwise(F.lit("challenger")))
@@ -244,31 +255,21 @@ def champion_challenger(spark: SparkSession, data_dir: str,
     return ranked
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str,
-                       max_trees: int | None = SESSION_BUDGET) -> DataFrame:
-    """Grid search of tree count, depth and rate on a validation fifth of the training side.
-
-    With a tree budget, the grid's tree counts are scaled down in proportion
-    (the largest becomes the budget); the counts actually fitted are reported.
-    """
+def tune_boosted_trees(spark: SparkSession, data_dir: str, grid_trees: tuple[int, ...] = (100, 300)) -> DataFrame:
+    """Grid search of tree count, depth and rate on a validation fifth of the training side."""
     ws = Workspace.prepare(spark, data_dir)
-    inner = M.holdout_split(ws.train, SPLIT_SEED, TEST_SHARE, "is_val")
+    inner = stored(M.holdout_split(ws.train, SPLIT_SEED, TEST_SHARE, "is_val"), "validation-split")
     fit_rows = inner.where(~F.col("is_val")).drop("is_val")
     val = inner.where(F.col("is_val")).drop("is_val")
-    base = ws.presets[PRESET_A]
-    grid_trees = (100, 300)
-    max_trees = tree_budget(spark, max_trees)
-    scale = 1.0 if max_trees is None else min(1.0, max_trees / max(grid_trees))
-    rows = []
-    for trees in grid_trees:
-        for depth in (4, 6):
-            for rate in (0.03, 0.1):
-                used = max(1, round(trees * scale))
-                preset = M.BoostedPreset(**{**base.__dict__, "n_estimators": used, "max_depth": depth,
-                                            "learning_rate": rate})
-                fitted = ws.fit(PRESET_A, None, train=fit_rows, preset=preset)
-                m = _metrics_row(M.score(fitted.model, val, [schema.LABEL_COLUMN]))
-                rows.append((fitted.trees, depth, rate, m["log_loss"], m["accuracy"]))
+
+    def evaluate(trees: int, depth: int, rate: float) -> tuple:
+        preset = replace(ws.presets[PRESET_A], n_estimators=trees, max_depth=depth, learning_rate=rate)
+        fitted = ws.fit(preset, fit_rows)
+        m = _metrics_row(M.score(fitted.model, val, [schema.LABEL_COLUMN]))
+        return fitted.trees, depth, rate, m["log_loss"], m["accuracy"]
+
+    rows = side_by_side(spark, [partial(evaluate, trees, depth, rate)
+                                for trees in grid_trees for depth in (4, 6) for rate in (0.03, 0.1)])
     best = min(rows, key=lambda r: (r[3], r[0], r[1], r[2]))
     out = [(*r, r == best) for r in rows]
     return spark.createDataFrame(out, "n_estimators int, max_depth int, learning_rate double, "
@@ -276,19 +277,19 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str,
 
 
 def kfold_model_evaluation(spark: SparkSession, data_dir: str, folds: int = 5,
-                           max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+                           presets: DataFrame | None = None) -> DataFrame:
     """Five-fold cross-validated accuracy, log loss and recall of preset A; fold 0 holds the means."""
-    gold = gold_rows(spark, data_dir)
-    dealt = M.assign_folds(gold, folds, SPLIT_SEED)
-    ws = Workspace(spark, data_dir, gold, dealt, M.read_presets(extracts.model_presets(spark, data_dir)), 0)
-    rows = []
-    for k in range(1, folds + 1):
-        train = dealt.where(F.col("fold") != k).drop("fold")
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    dealt = stored(M.assign_folds(ws.gold, folds, SPLIT_SEED), "folds")
+
+    def evaluate(k: int) -> tuple:
+        fitted = ws.fit(ws.presets[PRESET_A], dealt.where(F.col("fold") != k).drop("fold"))
         held = dealt.where(F.col("fold") == k).drop("fold")
-        fitted = ws.fit(PRESET_A, max_trees, train=train)
         m = M.classification_metrics(M.score(fitted.model, held, [schema.LABEL_COLUMN]),
                                      schema.LABEL_COLUMN, "probability", "prediction").first()
-        rows.append((k, m["rows"], m["accuracy"], m["log_loss"], m["recall"]))
+        return k, m["rows"], m["accuracy"], m["log_loss"], m["recall"]
+
+    rows = side_by_side(spark, [partial(evaluate, k) for k in range(1, folds + 1)])
     total = sum(r[1] for r in rows)
     means = [sum(r[i] for r in rows) / folds for i in (2, 3, 4)]
     rows.insert(0, (0, total, *means))
@@ -315,20 +316,15 @@ def score_extract(model: PipelineModel, input_schema: T.StructType, extract: Dat
                          F.col("prediction").alias("churn_prediction"))
 
 
-def saved_churn_model(spark: SparkSession, data_dir: str, model_type: str = PRESET_A,
-                      max_trees: int | None = SESSION_BUDGET) -> tuple[PipelineModel, T.StructType]:
-    """Train and register a model, then load it back from the registry as scoring jobs do."""
-    ws = Workspace.prepare(spark, data_dir)
-    fitted = ws.fit(model_type, max_trees)
-    registry, _ = _register(spark, ws, fitted)
-    model, inputs, _ = registry.load(model_name(model_type))
-    return model, inputs
+def saved_churn_model(spark: SparkSession, data_dir: str, model_type: str = PRESET_A, presets: DataFrame | None = None) -> tuple[PipelineModel, T.StructType]:
+    """The stored model of a preset for this gold, and its input schema."""
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    return ws.fitted(model_type).model, feature_schema(ws.gold)
 
 
-def batch_score_subscribers(spark: SparkSession, data_dir: str,
-                            max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def batch_score_subscribers(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Score the scoring extract with a saved churn model after checking its input schema."""
-    model, inputs = saved_churn_model(spark, data_dir, max_trees=max_trees)
+    model, inputs = saved_churn_model(spark, data_dir, presets=presets)
     return score_extract(model, inputs, extracts.scoring_extract(spark, data_dir),
                          extracts.contract(spark, data_dir))
 
@@ -346,10 +342,9 @@ def risk_segments(scores: DataFrame, low: float = 0.4, high: float = 0.7) -> Dat
             .select("risk_segment", "subscribers", "accounts", "mean_probability"))
 
 
-def churn_risk_segments(spark: SparkSession, data_dir: str,
-                        max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def churn_risk_segments(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Low, medium and high churn-risk segments of the scored subscribers."""
-    return risk_segments(batch_score_subscribers(spark, data_dir, max_trees))
+    return risk_segments(batch_score_subscribers(spark, data_dir, presets))
 
 
 def top_risk(scores: DataFrame, k: int = 100) -> DataFrame:
@@ -365,10 +360,9 @@ def top_risk(scores: DataFrame, k: int = 100) -> DataFrame:
     return top.select(schema.KEY_COLUMN, "churn_probability", rank.cast("int").alias("rank"))
 
 
-def top_risk_subscribers(spark: SparkSession, data_dir: str, k: int = 100,
-                         max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def top_risk_subscribers(spark: SparkSession, data_dir: str, k: int = 100, presets: DataFrame | None = None) -> DataFrame:
     """Retention list: the k scored accounts with the highest churn probability."""
-    return top_risk(batch_score_subscribers(spark, data_dir, max_trees), k)
+    return top_risk(batch_score_subscribers(spark, data_dir, presets), k)
 
 
 def model_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,28 +372,25 @@ def model_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- evaluation ------------------------------------------------------------------------------
-def lift_by_decile(spark: SparkSession, data_dir: str,
-                   max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def lift_by_decile(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Cumulative lift of preset A on the holdout, per probability decile."""
-    scored = train_boosted_shallow(spark, data_dir, max_trees)
+    scored = train_boosted_shallow(spark, data_dir, presets)
     return M.lift_table(scored, schema.LABEL_COLUMN, "probability", schema.KEY_COLUMN)
 
 
-def metrics_by_segment(spark: SparkSession, data_dir: str,
-                       max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def metrics_by_segment(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Accuracy and recall of preset A on the holdout per value of area, crclscod, marital, income."""
-    ws = Workspace.prepare(spark, data_dir)
-    fitted = ws.fit(PRESET_A, max_trees)
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    fitted = ws.fitted(PRESET_A)
     segments = ["area", "crclscod", "marital", "income"]
     scored = M.score(fitted.model, ws.test, [schema.LABEL_COLUMN, *segments])
     return M.metrics_by_segment(scored, segments, schema.LABEL_COLUMN, "prediction")
 
 
-def saved_model_roundtrip(spark: SparkSession, data_dir: str,
-                          max_trees: int | None = SESSION_BUDGET) -> DataFrame:
+def saved_model_roundtrip(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
     """Save preset A with its schemas, load it in a new session, and score the test side with both."""
-    ws = Workspace.prepare(spark, data_dir)
-    fitted = ws.fit(PRESET_A, max_trees)
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    fitted = ws.fitted(PRESET_A)
     registry, _ = _register(spark, ws, fitted)
     before = fitted.model.transform(ws.test)
     p = vector_to_array(F.col("probability"))[1]
@@ -411,3 +402,58 @@ def saved_model_roundtrip(spark: SparkSession, data_dir: str,
     q = vector_to_array(F.col("probability"))[1]
     return after.select(schema.KEY_COLUMN, "probability_before", q.alias("probability_after"),
                         "prediction_before", (q > 0.5).cast("int").alias("prediction_after"))
+
+
+# --- scores over time -------------------------------------------------------------------------
+SCORE_BINS = 10
+
+
+def score_distribution(scores: DataFrame, files: DataFrame) -> DataFrame:
+    """Share of each probability bin per delivery month and its stability index against the first month.
+
+    ``files`` has the arrival time of each scoring file.
+    """
+    month = F.date_format(schema.ARRIVAL_COLUMN, "yyyy-MM").alias("delivery_month")
+    number = F.least(F.floor(F.col("churn_probability") * SCORE_BINS).cast("int") + 1, F.lit(SCORE_BINS)).alias("bin")
+    counts = scores.groupBy(schema.SOURCE_FILE_COLUMN, number).count().join(files, schema.SOURCE_FILE_COLUMN) \
+        .groupBy(month, "bin").agg(F.sum("count").alias("rows"))
+    every = counts.groupBy("delivery_month").agg(F.sum("rows").alias("month_rows")).withColumn(
+        "bin", F.explode(F.sequence(F.lit(1), F.lit(SCORE_BINS))))
+    filled = every.join(counts, ["delivery_month", "bin"], "left").fillna(0, "rows").withColumn(
+        "share", F.col("rows") / F.col("month_rows"))
+    first = F.first("share").over(Window.partitionBy("bin").orderBy("delivery_month"))  # one row a month
+    now, then = (F.greatest(c, F.lit(0.0001)) for c in (F.col("share"), first))
+    terms = filled.withColumns({"share_change": F.col("share") - first, "term": (now - then) * F.log(now / then)})
+    return terms.select("delivery_month", "bin", "month_rows", "rows", "share", "share_change",
+                        F.sum("term").over(Window.partitionBy("delivery_month")).alias("psi"))
+
+
+def score_distribution_by_month(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
+    """How churn probabilities of each delivery month differ from the first month's."""
+    files = extracts.scoring_extract(spark, data_dir).groupBy(schema.SOURCE_FILE_COLUMN).agg(
+        F.min(schema.ARRIVAL_COLUMN).alias(schema.ARRIVAL_COLUMN))
+    return score_distribution(batch_score_subscribers(spark, data_dir, presets), files)
+
+
+def retention_precision(scores: DataFrame, outcomes: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Precision and recall of the accounts listed in each scoring file, as far as outcomes are known."""
+    by = [schema.SOURCE_FILE_COLUMN, schema.KEY_COLUMN]
+    accounts = scores.where(F.col(schema.KEY_COLUMN) != schema.PLACEHOLDER_ACCOUNT).groupBy(*by).agg(
+        (F.max("churn_probability") > threshold).alias("is_listed"))
+    known = outcomes.where("churned IS NOT NULL").groupBy(*by).agg(
+        F.max(F.struct("reported_at", "churned"))["churned"].alias("churned"))
+    hit = F.col("is_listed") & (F.col("churned") == 1)
+    counted = accounts.join(known, by, "left").groupBy(schema.SOURCE_FILE_COLUMN).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("churned").alias("observed"),
+        F.count_if(F.col("churned") == 1).alias("churners"), F.count_if("is_listed").alias("listed"),
+        F.count_if(hit).alias("true_positives"),
+        F.count_if(F.col("is_listed") & (F.col("churned") == 0)).alias("false_positives"))
+    return counted.withColumns({
+        "precision": F.try_divide("true_positives", F.col("true_positives") + F.col("false_positives")),
+        "recall": F.try_divide("true_positives", "churners")})
+
+
+def retention_list_precision(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
+    """How many of the accounts listed for retention did leave, per scoring file."""
+    return retention_precision(batch_score_subscribers(spark, data_dir, presets),
+                               extracts.read_table(spark, data_dir, "churn_outcomes"))

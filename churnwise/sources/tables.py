@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ class TableStore:
 
     @property
     def database(self) -> str:
-        return f"churn_{self.environment}"
+        """One per environment and storage root, so that roots share no tables."""
+        return f"churn_{self.environment}_{zlib.crc32(self.root.rstrip('/').encode()):08x}"
 
     def __post_init__(self) -> None:
         self.spark.sql(

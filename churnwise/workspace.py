@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,12 +30,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/churnwise/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once to shared storage for whatever reads them many times."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``DataFrame.checkpoint`` and iterative ML a folder to cut lineage in."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/churnwise/rdd-checkpoints")
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything that a reader would see; errors of the storage are raised."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return storage.exists(folder) and any(
+        not entry.getPath().getName().startswith(("_", ".")) for entry in storage.listStatus(folder))
+
+
 def local_path(uri: str) -> str:
     """A ``file:`` URI as a plain path; other schemes are returned unchanged."""
     if uri.startswith("file://"):

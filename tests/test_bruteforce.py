@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.contract import ColumnContract, ColumnRule
 from churnwise.operators import modeling as M
 from churnwise.plans import deliveries, reports, sqltext
 from churnwise.plans.layers import gold_rows
@@ -137,3 +139,38 @@ def test_holdout_exact_size_at_scale(spark, small):
     split = M.holdout_split(gold_rows(spark, small), 67, 0.2)
     n = split.count()
     assert split.where("is_test").count() == math.ceil(0.2 * n)
+
+
+def _versions(history):
+    return [tuple(r) for r in history.select("version", "income", "numbcars", "is_current").orderBy("version").collect()]
+
+
+def test_history_sees_a_value_move_between_nullable_columns_and_ignores_repeats(spark):
+    """Three made-up deliveries of one account; the second has the first one's value in another column."""
+    contract = ColumnContract(
+        (ColumnRule(1, "Customer_ID", "keep", "bigint", False), ColumnRule(2, "income", "keep", "int", True, "0"),
+         ColumnRule(3, "numbcars", "keep", "int", True, "0")), flags=(), label="churn", key="Customer_ID")
+
+    def delivery(day, income, cars):
+        return spark.createDataFrame(
+            [(1, income, cars, f"day{day}", dt.datetime(2025, 1, day))],
+            "Customer_ID long, income int, numbcars int, source_file string, file_modified_at timestamp")
+
+    landed = [delivery(1, None, 1), delivery(2, 1, None), delivery(3, 1, None)]
+    history = None
+    for one in landed:
+        merged = deliveries.merge_history(history, one, contract)
+        history = spark.createDataFrame(merged.collect(), merged.schema)
+    want = [(1, None, 1, False), (2, 1, None, True)]
+    assert _versions(history) == want
+    for again in landed:
+        assert _versions(deliveries.merge_history(history, again, contract)) == want
+
+
+def test_correlations_match_numpy(spark):
+    values = np.random.default_rng(1).normal(size=(200, 3))
+    df = spark.createDataFrame([(*map(float, v), 1.0) for v in values], "a double, b double, c double, d double")
+    got = {(r[0], r[1]): r[2] for r in reports.correlations(df, ["a", "b", "c", "d"]).collect()}
+    want = np.corrcoef(values.T)
+    assert len(got) == 6 and got["a", "d"] is None
+    assert got["a", "b"] == pytest.approx(want[0, 1]) and got["b", "c"] == pytest.approx(want[1, 2])

@@ -8,15 +8,23 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnwise import schema
 from churnwise.operators import modeling as M
 from churnwise.plans.layers import gold_rows
-from churnwise.plans.modeling import feature_schema
+from churnwise.plans.modeling import (
+    batch_score_subscribers,
+    churn_model_training,
+    feature_schema,
+    retention_precision,
+    score_distribution,
+)
+from churnwise.sources import extracts
 
-PRESET = M.BoostedPreset("preset_a", 600, 0.1, 4, subsample=0.8, colsample_bytree=0.7, random_state=67)
 TREES = 20
+PRESET = M.BoostedPreset("preset_a", TREES, 0.1, 4, subsample=0.8, colsample_bytree=0.7, random_state=67)
 
 
 def _planted(spark, data_dir):
@@ -32,7 +40,7 @@ def _fit_score(df, label, passthrough):
     split = M.holdout_split(df, 67, 0.2)
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    model = M.fit(M.churn_pipeline(categorical, numeric, PRESET, label, passthrough, TREES), train)
+    model = M.fit(M.churn_pipeline(categorical, numeric, PRESET, label, passthrough), train)
     scored = M.score(model, test, [label, schema.KEY_COLUMN])
     return model, test, M.classification_metrics(scored, label, "probability", "prediction").first()
 
@@ -61,3 +69,53 @@ def test_saved_model_scores_identically(spark, small):
     a = M.score(model, test, [schema.KEY_COLUMN]).orderBy(schema.KEY_COLUMN, "probability").collect()
     b = M.score(loaded, test, [schema.KEY_COLUMN]).orderBy(schema.KEY_COLUMN, "probability").collect()
     assert a == b
+
+
+def _presets(spark, trees):
+    rows = [("preset_a", trees, 0.1, 4), ("preset_b", trees + 1, 0.03, 6)]
+    return spark.createDataFrame(rows, "model_type string, n_estimators int, learning_rate double, max_depth int")
+
+
+def test_presets_are_fitted_in_full_and_fitted_once(spark, tiny, monkeypatch):
+    runs = {r["model_type"]: r for r in churn_model_training(spark, tiny, _presets(spark, 3)).collect()}
+    assert {name: r["n_estimators"] for name, r in runs.items()} == {"preset_a": 3, "preset_b": 4}
+    monkeypatch.setattr(M, "fit", lambda *_: pytest.fail("a stored model was fitted again"))
+    scores = batch_score_subscribers(spark, tiny, _presets(spark, 3))
+    assert scores.count() > 0
+
+
+def test_listed_presets_keep_their_size(spark, small):
+    presets = M.read_presets(extracts.model_presets(spark, small))
+    assert {name: p.classifier("churn").getMaxIter() for name, p in presets.items()} == {"preset_a": 600, "preset_b": 400}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_rows_are_dealt_exactly_and_repeatably(spark, partitions):
+    """One line makes up half of the rows and lies across the cut."""
+    rows = [(1, None)] * 50 + [(i, f"x{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(partitions)
+    split = M.holdout_split(df)
+    assert split.where("is_test").count() == 20 and sorted(split.drop("is_test").collect(), key=str) == sorted(df.collect(), key=str)
+    assert sorted(split.collect(), key=str) == sorted(M.holdout_split(df.repartition(3)).collect(), key=str)
+    folds = {r["fold"]: r["count"] for r in M.assign_folds(df.limit(98), 5).groupBy("fold").count().collect()}
+    assert sorted(folds.values()) == [19, 19, 20, 20, 20]
+
+
+def test_retention_precision_counts_the_latest_known_outcome(spark):
+    """Made-up scores: account 1 is listed and left, 2 is listed and stayed after a correction, 3 is unknown."""
+    scores = spark.createDataFrame([(1, "f", 0.9), (1, "f", 0.2), (2, "f", 0.8), (3, "f", 0.7), (4, "f", 0.1)],
+                                   "Customer_ID long, source_file string, churn_probability double")
+    outcomes = spark.createDataFrame(
+        [(1, "f", 1, 1), (2, "f", 1, 1), (2, "f", 0, 2), (2, "f", None, 3), (4, "f", 1, 1), (9, "f", 1, 1)],
+        "Customer_ID long, source_file string, churned int, reported_at int")
+    row = retention_precision(scores, outcomes).first()
+    assert row[1:] == (4, 3, 2, 3, 1, 1, 0.5, 0.5)
+
+
+def test_score_distribution_has_every_bin(spark):
+    scores = spark.createDataFrame([("a", 0.05), ("a", 1.0), ("b", 0.05)], "source_file string, churn_probability double")
+    files = spark.sql("SELECT 'a' AS source_file, timestamp'2025-01-02' AS file_modified_at "
+                      "UNION ALL SELECT 'b', timestamp'2025-02-02'")
+    rows = score_distribution(scores, files).orderBy("delivery_month", "bin").collect()
+    assert len(rows) == 20 and [r["rows"] for r in rows if r["rows"]] == [1, 1, 1]
+    assert rows[0]["psi"] == 0 and rows[10]["share_change"] == 0.5 and rows[10]["psi"] > 0

@@ -113,3 +113,12 @@ def test_first_batch_with_drifted_header_keeps_contract_layout(spark, landing):
     bronze = ingest.bronze()
     assert bronze.columns[:4] == ["id", "v", "t", "y"]
     assert sorted((r["id"], r["v"], r["t"]) for r in bronze.collect()) == [(1, None, "a"), (2, "2,5", "b")]
+
+
+def test_damaged_bronze_raises_instead_of_reading_as_empty(spark, tmp_path):
+    ingest = LandingIngest(spark, str(tmp_path / "landing"), str(tmp_path / "root"), CONTRACT)
+    assert ingest.bronze().count() == 0
+    (tmp_path / "root" / "bronze").mkdir(parents=True)
+    (tmp_path / "root" / "bronze" / "part-0.parquet").write_bytes(b"damaged for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        ingest.bronze().count()
