@@ -214,10 +214,10 @@ def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd",
     """Fit every preset on one split, evaluate on its test side, register, record runs."""
     root = root or fresh_folder(spark, "training")
     records, fitted_models = [], {}
-    model_types = sorted(ws.presets)
+    model_types, test = sorted(ws.presets), ws.test
     models = side_by_side(spark, [partial(ws.fitted, model_type) for model_type in model_types])
     for model_type, fitted in zip(model_types, models, strict=True):
-        scored = M.score(fitted.model, ws.test, [schema.KEY_COLUMN, schema.LABEL_COLUMN])
+        scored = M.score(fitted.model, test, [schema.KEY_COLUMN, schema.LABEL_COLUMN])
         metrics = _metrics_row(scored)
         _register(spark, ws, fitted, environment, root, metrics)
         fitted_models[model_type] = (fitted, scored)
