@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from churnwise.contract import type_name
 from churnwise.operators.ranking import global_rank, values_at_ranks
-from churnwise.workspace import ensure_checkpoint_dir
+from churnwise.workspace import ensure_checkpoint_dir, has_data
 
 CATEGORICAL_TYPES = (T.StringType, T.BooleanType)
 COMPLETE_MARKER = "_COMPLETE"
@@ -235,21 +235,21 @@ def trees_used(model: PipelineModel) -> int:
 
 # --- metrics -------------------------------------------------------------------------
 def classification_metrics(scored: DataFrame, label: str = "y", prob: str = "p",
-                           pred: str | None = None, eps: float = 1e-15) -> DataFrame:
-    """Rows, accuracy, log loss (probability clipped to [eps, 1-eps]) and recall of class 1."""
+                           pred: str | None = None, eps: float = 1e-15, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows, accuracy, log loss (probability clipped to [eps, 1-eps]) and recall of class 1, for each value of ``by``."""
     y = F.col(label)
     p = F.col(prob)
     yhat = F.col(pred) if pred else (p > 0.5).cast("int")
     clipped = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
     loss = F.when(y == 1, -F.log(clipped)).otherwise(-F.log(1 - clipped))
-    agg = scored.agg(
+    agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.avg((yhat == y).cast("double")).alias("accuracy"),
         F.avg(loss).alias("log_loss"),
         F.count_if((yhat == 1) & (y == 1)).alias("_tp"),
         F.count_if(y == 1).alias("_pos"))
     recall = F.coalesce(F.try_divide(F.col("_tp"), F.col("_pos")), F.lit(0.0)).cast("double")
-    return agg.select("rows", "accuracy", "log_loss", recall.alias("recall"))
+    return agg.select(*by, "rows", "accuracy", "log_loss", recall.alias("recall"))
 
 
 def confusion_report(scored: DataFrame, label: str = "y", prob: str = "p",
@@ -402,4 +402,15 @@ class ModelRegistry:
 
     def set_alias(self, name: str, alias: str, version: int | None = None) -> None:
         version = version or self.versions(name)[-1]
-        self._write_text(f"{self._dir(name)}/aliases/{alias}", json.dumps({"version": version}))
+        self._write_text(f"{self._dir(name)}/aliases/{alias}", json.dumps({"version": version, "set_at": time.time_ns()}))
+
+    def holder(self, names: list[str], alias: str) -> tuple[str, int]:
+        """Which of several models was given the alias last, and its version; raises if none has it."""
+        given = []
+        for name in names:
+            if has_data(self.spark, f"{self._dir(name)}/aliases/{alias}"):
+                found = json.loads(self._read_text(f"{self._dir(name)}/aliases/{alias}"))
+                given.append((found["set_at"], name, int(found["version"])))
+        if not given:
+            raise LookupError(f"no registered model is the {alias}")
+        return max(given)[1:]

@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise import schema
+from churnwise.functions.temporal import utc_date
 from churnwise.operators import modeling as M
-from churnwise.operators.cleaning import scoring_table
+from churnwise.operators.cleaning import gold_table, scoring_table, silver_table
 from churnwise.plans.layers import gold_rows
 from churnwise.sources import extracts
 from churnwise.sources.tables import TableStore
@@ -240,9 +242,10 @@ def churn_model_training(spark: SparkSession, data_dir: str, presets: DataFrame
     return runs
 
 
-def champion_challenger(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
+def champion_challenger(spark: SparkSession, data_dir: str, presets: DataFrame | None = None,
+                        root: str | None = None) -> DataFrame:
     """Both presets on one shared holdout, ranked by log loss, then recall, then name."""
-    root = fresh_folder(spark, "champion")
+    root = root or fresh_folder(spark, "champion")
     ws = Workspace.prepare(spark, data_dir, presets=presets)
     runs, _ = train_presets(spark, ws, root=root)
     order = Window.orderBy(F.col("log_loss").asc(), F.col("recall").desc(), F.col("model_type").asc())
@@ -404,6 +407,66 @@ def saved_model_roundtrip(spark: SparkSession, data_dir: str, presets: DataFrame
                         "prediction_before", (q > 0.5).cast("int").alias("prediction_after"))
 
 
+def feature_importances(fitted: Fitted) -> list[tuple[str, str | None, float, float, int]]:
+    """(column, category, importance, importance of the column, rank) of each feature offered to a model's trees.
+
+    Importance is the feature's share of the error reduction of all splits. A
+    numeric column has no category.
+    """
+    features = [(c, None) for c in fitted.numeric] if fitted.passthrough else []
+    for column, categories in zip(fitted.categorical, fitted.model.stages[0].labelsArray, strict=True):
+        features += [(column, category) for category in categories]
+    shares = np.nan_to_num(fitted.model.stages[-1].featureImportances.toArray())
+    of_column: dict[str, float] = {}
+    for (column, _), share in zip(features, shares, strict=True):
+        of_column[column] = of_column.get(column, 0.0) + float(share)
+    ranks = np.empty(len(shares), int)
+    ranks[np.argsort(-shares, kind="stable")] = np.arange(1, len(shares) + 1)
+    return [(column, category, float(share), of_column[column], int(rank))
+            for (column, category), share, rank in zip(features, shares, ranks, strict=True)]
+
+
+def feature_importance_report(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
+    """What each boosted-tree model relies on, for explaining retention lists."""
+    ws = Workspace.prepare(spark, data_dir, presets=presets)
+    models = {PRESET_A: (PRESET_A, False), PRESET_B: (PRESET_B, False), f"{PRESET_A}_numeric": (PRESET_A, True)}
+    ws.split  # made once, before the fits run side by side
+    fitted = side_by_side(spark, [partial(ws.fitted, *wanted) for wanted in models.values()])
+    rows = [(name, *row) for name, model in zip(models, fitted, strict=True) for row in feature_importances(model)]
+    return spark.createDataFrame(rows, "model_type string, column_name string, category string, importance double, "
+                                       "column_importance double, rank int")
+
+
+DECAY_TRAINING_MONTHS = 6
+
+
+def model_decay_by_month(spark: SparkSession, data_dir: str, presets: DataFrame | None = None) -> DataFrame:
+    """Preset A fitted on the first six months of deliveries and measured on each later one.
+
+    Accounts that occur in the training months are left out of the later ones,
+    since lines sent again would flatter the model.
+    """
+    contract = extracts.contract(spark, data_dir)
+    delivery = (schema.ARRIVAL_COLUMN,)
+    gold = gold_table(silver_table(extracts.churn_extract(spark, data_dir), contract, extra=delivery), contract, delivery)
+    day = utc_date(spark, F.col(schema.ARRIVAL_COLUMN))
+    dated = stored(gold.withColumn("month", F.year(day) * 12 + F.month(day) - 1).drop(*delivery), "dated-gold")
+    first = dated.agg(F.min("month")).first()[0]
+    after = (F.col("month") - F.lit(first) - DECAY_TRAINING_MONTHS + 1).cast("int")
+    train = dated.where(after <= 0).drop("month")
+    later = dated.where(after > 0).join(train.select(schema.KEY_COLUMN).distinct(), schema.KEY_COLUMN, "left_anti") \
+        .withColumn("months_after", after)
+    ws = Workspace.prepare(spark, data_dir, gold=dated.drop("month"), presets=presets)
+    scored = stored(M.score(ws.fit(ws.presets[PRESET_A], train).model, later,
+                            ["month", "months_after", schema.LABEL_COLUMN]), "later-scores")
+    by = ("month", "months_after")
+    metrics = M.classification_metrics(scored, schema.LABEL_COLUMN, "probability", "prediction", by=by)
+    rates = scored.groupBy(*by).agg(F.avg(schema.LABEL_COLUMN).alias("churn_rate"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return metrics.join(rates, list(by)).select(name.alias("delivery_month"), "months_after", "rows", "churn_rate",
+                                                "accuracy", "log_loss", "recall")
+
+
 # --- scores over time -------------------------------------------------------------------------
 SCORE_BINS = 10
 

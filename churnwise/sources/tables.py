@@ -6,6 +6,9 @@ new version folder and then moves the table to it, so a reader sees either the
 old or the new table, never a half-written one. Comments and properties are set
 again after every write, because a rewrite may drop them. Old version folders
 are left in place for the operator's retention policy.
+
+The catalog may end with the session, so every name is also recorded beside the
+data; a session that opens the root for the first time takes its tables from there.
 """
 
 from __future__ import annotations
@@ -15,13 +18,29 @@ import uuid
 import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from churnwise.workspace import has_data, local_path
+
+RECORD_SCHEMA = ("environment string, name string, location string, comment string, quality string, "
+                 "partitioned boolean, recorded_at long")
 
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def recorded_tables(spark: SparkSession, root: str) -> list[Row]:
+    """The latest record of every table written under ``root``, in this session or an earlier one."""
+    folder = f"{root.rstrip('/')}/table-records"
+    if not has_data(spark, folder):
+        return []
+    records = spark.read.schema(RECORD_SCHEMA).json(folder)
+    latest = records.groupBy("environment", "name").agg(F.max_by(F.struct(*records.columns), "recorded_at").alias("r"))
+    return latest.select("r.*").orderBy("environment", "name").collect()
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -34,10 +53,15 @@ class TableStore:
         return f"churn_{self.environment}_{zlib.crc32(self.root.rstrip('/').encode()):08x}"
 
     def __post_init__(self) -> None:
+        if self.spark.catalog.databaseExists(self.database):
+            return
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
             f"LOCATION {_quote(self.folder('_warehouse'))}"
         )
+        for r in recorded_tables(self.spark, self.root):
+            if r["environment"] == self.environment:
+                self._attach(r["name"], r["location"], r["comment"], r["quality"], r["partitioned"])
 
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.environment}/{name}"
@@ -59,18 +83,23 @@ class TableStore:
 
     def register(self, name: str, location: str, comment: str | None = None,
                  quality: str | None = None, partitioned: bool = False) -> None:
-        """Point table ``name`` at ``location`` and set its comment and property."""
+        """Point table ``name`` at ``location``, set its comment and property, and record it for later sessions."""
+        self._attach(name, location, comment, quality, partitioned)
+        self.spark.createDataFrame(
+            [(self.environment, name, location, comment, quality, partitioned, time.time_ns())], RECORD_SCHEMA) \
+            .coalesce(1).write.mode("append").json(f"{self.root.rstrip('/')}/table-records")
+
+    def _attach(self, name: str, location: str, comment: str | None, quality: str | None, partitioned: bool) -> None:
         fq = self.qualified(name)
         if self.exists(name):
-            current = self.spark.table(fq).schema
-            fresh = self.spark.read.parquet(location).schema
-            if partitioned or current != fresh:
+            moved = local_path(self.location(name)) != local_path(location)
+            if self.spark.table(fq).schema != self.spark.read.parquet(location).schema or partitioned and moved:
                 # Dropping an external table leaves its files in place.
                 self.spark.sql(f"DROP TABLE {fq}")
-        if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {fq} SET LOCATION {_quote(location)}")
-        else:
+        if not self.exists(name):
             self.spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION {_quote(location)}")
+        elif not partitioned:
+            self.spark.sql(f"ALTER TABLE {fq} SET LOCATION {_quote(location)}")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {fq} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {fq}")
@@ -103,3 +132,16 @@ class TableStore:
         meta = self.spark.catalog.getTable(f"{self.database}.{name}")
         props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
         return meta.description, props.get("quality")
+
+
+def open_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Make all tables stored under ``root`` available by name and list them with their row counts.
+
+    Nothing is loaded, rebuilt or changed; names that the session knows already stay as they are.
+    """
+    found = []
+    for r in recorded_tables(spark, root):
+        store = TableStore(spark, root, r["environment"])
+        found.append((store.environment, r["name"], store.metadata(r["name"])[1],
+                      spark.table(store.qualified(r["name"])).count()))
+    return spark.createDataFrame(found, "environment string, table_name string, quality string, row_count bigint")

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from churnwise import schema
 from churnwise.operators import modeling as M
+from churnwise.operators.cleaning import silver_table
 from churnwise.plans.layers import gold_rows
 from churnwise.plans.modeling import (
+    Fitted,
     batch_score_subscribers,
     churn_model_training,
+    feature_importances,
     feature_schema,
+    model_decay_by_month,
     retention_precision,
     score_distribution,
 )
@@ -119,3 +123,27 @@ def test_score_distribution_has_every_bin(spark):
     rows = score_distribution(scores, files).orderBy("delivery_month", "bin").collect()
     assert len(rows) == 20 and [r["rows"] for r in rows if r["rows"]] == [1, 1, 1]
     assert rows[0]["psi"] == 0 and rows[10]["share_change"] == 0.5 and rows[10]["psi"] > 0
+
+
+def test_importances_add_up_and_find_the_planted_column(spark, small):
+    df = _planted(spark, small)
+    model, _, _ = _fit_score(df, "y_cat", passthrough=False)
+    numeric, categorical = M.split_features(df.drop("churn", "y_cat", "y_num").schema, "y_cat", schema.KEY_COLUMN)
+    rows = feature_importances(Fitted(model, PRESET, numeric, categorical, False))
+    assert sum(r[2] for r in rows) == pytest.approx(1)
+    assert sorted(r[4] for r in rows) == list(range(1, len(rows) + 1))
+    assert next(r for r in rows if r[4] == 1)[0] == "crclscod"
+    assert all(r[3] == pytest.approx(sum(o[2] for o in rows if o[0] == r[0])) for r in rows)
+
+
+def test_decay_covers_each_later_month_without_training_accounts(spark, small):
+    got = {r["delivery_month"]: r for r in model_decay_by_month(spark, small, _presets(spark, 3)).collect()}
+    contract = extracts.contract(spark, small)
+    rows = silver_table(extracts.churn_extract(spark, small), contract, extra=("file_modified_at",)) \
+        .select("Customer_ID", F.date_format("file_modified_at", "yyyy-MM").alias("month")).collect()
+    start = min(r["month"] for r in rows)
+    number = {r["month"]: (int(r["month"][:4]) - int(start[:4])) * 12 + int(r["month"][5:]) - int(start[5:]) for r in rows}
+    known = {r["Customer_ID"] for r in rows if number[r["month"]] < 6}
+    want = [r["month"] for r in rows if number[r["month"]] >= 6 and r["Customer_ID"] not in known]
+    assert {month: r["rows"] for month, r in got.items()} == {month: want.count(month) for month in set(want)}
+    assert all(r["months_after"] == number[month] - 5 for month, r in got.items())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryException
 
 from churnwise.contract import ColumnContract, ColumnRule
+from churnwise.sources.tables import TableStore, open_stored_tables
 from churnwise.streaming.ingest import HEADER_QUARANTINE, LandingIngest
 
 CONTRACT = ColumnContract(
@@ -122,3 +123,32 @@ def test_damaged_bronze_raises_instead_of_reading_as_empty(spark, tmp_path):
     (tmp_path / "root" / "bronze" / "part-0.parquet").write_bytes(b"damaged for the test")
     with pytest.raises(Exception, match="(?i)parquet"):
         ingest.bronze().count()
+
+
+def test_quarantined_files_are_released_once_and_others_keep_their_reason(spark, landing):
+    folder, state = landing
+    base = time.time() - 1000
+    _write(folder, "a.csv", "id;v;t;y\n1;1,5;x;1\n", base)
+    _write(folder, "b.csv", "v;id;y\n2,5;2;0\n", base + 10)
+    _write(folder, "c.csv", "id;v;t;y;z\n3;1;x;1;9\n", base + 20)
+    ingest = LandingIngest(spark, folder, state, CONTRACT, header_policy=HEADER_QUARANTINE, infer_schema=False)
+    ingest.run()
+    assert ingest.quarantined().count() == 2
+    for _ in range(2):
+        ingest.release_quarantined()
+        rows = ingest.bronze_by_origin().orderBy("id").collect()
+        assert [(r["id"], r["v"], r["t"], r["y"], r["released"]) for r in rows] == [
+            (1, "1,5", "x", 1, False), (2, "2,5", None, 0, True)]
+    assert [r["reason"] for r in ingest.quarantined().collect()] == ["unknown columns: z"]
+
+
+def test_tables_outlive_the_session_catalog_and_roots_share_none(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "one"), "dev")
+    for rows in (3, 5):
+        store.overwrite(spark.range(rows), "numbers", "Some numbers", "gold")
+    spark.sql(f"DROP DATABASE `{store.database}` CASCADE")
+    for _ in range(2):
+        found = open_stored_tables(spark.newSession(), str(tmp_path / "one")).collect()
+        assert [tuple(r) for r in found] == [("dev", "numbers", "gold", 5)]
+    assert store.metadata("numbers") == ("Some numbers", "gold")
+    assert open_stored_tables(spark, str(tmp_path / "two")).count() == 0
