@@ -7,6 +7,7 @@ flipped, so a working model reaches about 0.9 accuracy and a broken one does not
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,9 +128,10 @@ def test_score_distribution_has_every_bin(spark):
 
 def test_importances_add_up_and_find_the_planted_column(spark, small):
     df = _planted(spark, small)
-    model, _, _ = _fit_score(df, "y_cat", passthrough=False)
     numeric, categorical = M.split_features(df.drop("churn", "y_cat", "y_num").schema, "y_cat", schema.KEY_COLUMN)
-    rows = feature_importances(Fitted(model, PRESET, numeric, categorical, False))
+    preset = replace(PRESET, n_estimators=2, colsample_bytree=1.0)
+    model = M.fit(M.churn_pipeline(categorical, numeric, preset, "y_cat"), df)
+    rows = feature_importances(Fitted(model, preset, numeric, categorical, False))
     assert sum(r[2] for r in rows) == pytest.approx(1)
     assert sorted(r[4] for r in rows) == list(range(1, len(rows) + 1))
     assert next(r for r in rows if r[4] == 1)[0] == "crclscod"
