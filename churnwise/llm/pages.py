@@ -4,9 +4,11 @@ The standard library's HTML parser streams events; each block of text between
 block-level tags becomes a line with its number of characters and tags. The ratio
 of the two is high in articles and low in lists of links. Smoothed by a Gaussian
 over neighbouring lines and split at a threshold between two clusters, it marks
-the lines that belong to content. The content region is the innermost container
-that holds nearly all marked text; every line of the region is kept, short ones
-too, so that the threshold finds the article without cutting holes into it.
+the lines that belong to content. They only point out the article: the innermost
+container that holds nearly all marked text is widened to the article or main
+element around it or, where there is none, to the smallest container with all text
+that is not a mere link. Every line of that region is kept, so that titles, leads
+and sections of short paragraphs stay.
 
 Containers that HTML names as something else (nav, footer, aside, form and so on,
 or by role, class or id) never count as content.
@@ -27,13 +29,14 @@ from pyspark.sql import functions as F
 from churnwise.llm.batches import slices
 
 SIGMA = 1.0  # lines
-REGION_SHARE = 0.9  # of the marked text that the content region holds at least
+REGION_SHARE = 0.9  # of the marked text that the container which points out the article holds at least
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "hr li nav ol option p pre summary table tbody tfoot th thead title tr ul aside".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OTHER = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg "
     "canvas audio video dialog menu".split())
@@ -53,6 +56,7 @@ class Line:
     containers: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
     tags: int = 0
+    only_links: bool = True  # and no heading
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
@@ -66,6 +70,8 @@ class LineParser(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, container number, hides its content
         self.hidden = 0
         self.containers = 0
+        self.articles: dict[int, str] = {}  # article and main elements by container number
+        self.in_link = False
         self.lines = [Line(())]
 
     def _break(self) -> None:
@@ -83,6 +89,7 @@ class LineParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.lines[-1].tags += 1
+        self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         if tag in VOID:
             self.lines[-1].parts += [" "] if tag in ("br", "hr") and not self.hidden else []
             return
@@ -91,6 +98,8 @@ class LineParser(HTMLParser):
         if tag in BLOCKS or tag in OTHER:
             other = self._is_other(tag, dict(attrs))
             self.containers += 1
+            if tag in ("article", "main"):
+                self.articles[self.containers] = tag
             self.open.append((tag, self.containers if tag in CONTAINERS else 0, other))
             self.hidden += other
             self._break()
@@ -110,12 +119,16 @@ class LineParser(HTMLParser):
                 break
             if self.open[place][1] and tag not in CONTAINERS and tag not in OTHER:
                 break  # a stray end tag does not close the containers around it
+        if tag == "a" or tag in BLOCKS:
+            self.in_link = False
         if tag in BLOCKS:
             self._break()
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.lines[-1].parts.append(data)
+            if data.strip() and not (self.in_link and all(tag not in HEADINGS for tag, _, _ in self.open)):
+                self.lines[-1].only_links = False
 
 
 def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -140,6 +153,26 @@ def cluster_threshold(values: np.ndarray) -> float:
         low, high = means
 
 
+def content_region(lines: list[Line], marked: np.ndarray, articles: dict[int, str]) -> int:
+    """The container of the whole article, given the characters of each line that are marked; 0 for the page."""
+    held: dict[int, float] = {}
+    for line, weight in zip(lines, marked, strict=True):
+        for container in line.containers:
+            held[container] = held.get(container, 0.0) + weight
+    # containers are numbered as they open, so the last one is the innermost
+    core = max((number for number, weight in held.items() if weight >= REGION_SHARE * marked.sum()), default=0)
+    path = next((line.containers[:line.containers.index(core) + 1] for line in lines if core in line.containers), ())
+    article, main = (next((n for n in path if articles.get(n) == tag), 0) for tag in ("article", "main"))
+    if main and article:  # a title may stand before the article, but other articles are not part of it
+        others = any(main in line.containers and article not in line.containers
+                     and any(articles.get(n) == "article" for n in line.containers) for line in lines)
+        return article if others else min(main, article)
+    if main or article:
+        return main or article
+    text = [set(line.containers) for line, weight in zip(lines, marked, strict=True) if weight or not line.only_links]
+    return max(set.intersection(*text), default=0)
+
+
 def main_text(html: str) -> str:
     """The article's blocks, white space folded, joined by empty lines; empty if there are none."""
     parser = LineParser()
@@ -151,12 +184,7 @@ def main_text(html: str) -> str:
     lengths = np.array([len(text) for text, _ in lines], dtype=float)
     smoothed = smooth(lengths / np.array([max(1, line.tags) for _, line in lines]))
     marked = np.where(smoothed >= cluster_threshold(smoothed), lengths, 0.0)
-    held: dict[int, float] = {}
-    for (_, line), weight in zip(lines, marked, strict=True):
-        for container in line.containers:
-            held[container] = held.get(container, 0.0) + weight
-    enough = [number for number, weight in held.items() if weight >= REGION_SHARE * marked.sum()]
-    region = max(enough, default=0)  # containers are numbered as they open, so the last one is the innermost
+    region = content_region([line for _, line in lines], marked, parser.articles)
     return "\n\n".join(text for text, line in lines if not region or region in line.containers)
 
 

@@ -67,6 +67,23 @@ def test_article_is_taken_without_what_surrounds_it():
     assert main_text("") == "" and main_text("<nav>x</nav>") == "" and main_text("plain  text") == "plain text"
 
 
+def test_whole_article_is_taken_from_nested_containers():
+    long = " ".join(["A sentence of the article that goes on for a while, as they do."] * 12)
+    links = "<div><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></div>"
+    short = [f"Short paragraph {i}." for i in range(300)]
+    brief = "".join(f"<p>{text}</p>" for text in short)
+    body = f"<p>{long}</p>" * 9
+    for html, want in [
+        (f"<article><h1>Title</h1><p>Lead.</p><div>{body}</div></article>", ["Title", "Lead.", *[long] * 9]),
+        (f"<article><section>{body}</section><section>{brief}</section></article>", [*[long] * 9, *short]),
+        (f"<main><h1>Title</h1><article><div>{body}</div></article></main>", ["Title", *[long] * 9]),
+        (f"<main><article><h2>One</h2><div>{body}</div></article><article><p>Teaser.</p></article></main>", ["One", *[long] * 9]),
+        (f"<div><h1><a href='/t'>Title</a></h1><div><div>{body}</div><div>{brief}</div></div></div>", ["Title", *[long] * 9, *short]),
+        ("<div>" + "".join(f"<div><p>{text}</p></div>" for text in ("Lead.", long, "End.")) + "</div>", ["Lead.", long, "End."]),
+    ]:
+        assert main_text(f"<body>{links}{html}<footer>End</footer></body>").split("\n\n") == want
+
+
 def test_plan_uses_up_every_piece_within_the_window():
     drawn = np.random.default_rng(3).integers(1, 257, 5000)
     histogram = dict(zip(*np.unique(drawn, return_counts=True), strict=True))
