@@ -11,12 +11,14 @@ that is not a mere link. Every line of that region is kept, so that titles, lead
 and sections of short paragraphs stay.
 
 Containers that HTML names as something else (nav, footer, aside, form and so on,
-or by role, class or id) never count as content.
+or by role, class or id) never count as content, unless they are wrapped around
+the article itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -42,11 +44,17 @@ OTHER = frozenset(
     "canvas audio video dialog menu".split())
 OTHER_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
-#: Words of class and id names that name something beside the article.
+#: Elements that hold no article, even if there is one in them.
+NEVER_ARTICLE = OTHER - {"form"}
+#: Class and id names of parts beside the article. Every word of a name must speak of such a part: 'comment-list' is
+#: one, while 'has-sidebar' and 'comments-open' tell something about the container around the article.
 _OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|notification|pagination|popup|promo\w*|recommended|related|replies|respond|"
-    r"share|sharing|sidebar|skip|social|sponsor\w*|subscribe|tags|toolbar)(?=$|[\s_-])", re.IGNORECASE)
+    r"(?<!\S)(?:(?:site|main|page|post|entry|article|global|top|bottom|primary|secondary)[_-]+)*"
+    r"(?:(?:ads?|advert(?:s|isement|isements|ising)?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|"
+    r"modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo(?:s|tion|tions)?|recommended|"
+    r"related|replies|respond|share|sharing|sidebar|skip|social|sponsor(?:s|ed)?|subscribe|tags|toolbar)(?:[_-]+|(?!\S)))+"
+    r"(?:(?:area|articles|bar|block|body|box|buttons?|container|form|icons?|inner|items?|links?|list|posts|section|slot|"
+    r"stories|thread|widgets?|wrap|wrapper)(?:[_-]+|(?!\S)))*(?!\S)", re.IGNORECASE)
 
 
 @dataclass
@@ -63,21 +71,24 @@ class Line:
 
 
 class LineParser(HTMLParser):
-    """Collects the lines of a page outside parts that are named as something else."""
+    """Collects the lines of a page outside parts that are named as something else, except the parts ``shown``."""
 
-    def __init__(self):
+    def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, container number, hides its content
+        self.shown = shown
+        self.open: list[tuple[str, int, bool]] = []  # tag, number, hides its content
         self.hidden = 0
-        self.containers = 0
-        self.articles: dict[int, str] = {}  # article and main elements by container number
+        self.elements = 0
+        self.articles: dict[int, str] = {}  # article and main elements by number
+        self.around: list[tuple[str, set[int]]] = []  # each of them with the hidden parts that it lies in
+        self.sizes: Counter[int] = Counter()  # characters in each hidden part; 0 stands for what is not hidden
         self.in_link = False
         self.lines = [Line(())]
 
     def _break(self) -> None:
         if self.lines[-1].parts:
             self.lines.append(Line(()))
-        self.lines[-1].containers = tuple(number for _, number, _ in self.open if number)
+        self.lines[-1].containers = tuple(number for tag, number, _ in self.open if tag in CONTAINERS)
 
     def _is_other(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "main"):
@@ -87,7 +98,19 @@ class LineParser(HTMLParser):
                 or (attrs.get("role") or "").lower() in OTHER_ROLES
                 or any(_OTHER_NAMES.search(attrs.get(name) or "") for name in ("class", "id")))
 
+    def _hidden_parts(self) -> set[int]:
+        """The open parts that hide their content; none inside of what never holds an article."""
+        hiding = {number: tag for tag, number, other in self.open if other}
+        return set() if NEVER_ARTICLE.intersection(hiding.values()) else set(hiding)
+
+    def wrappers(self) -> frozenset[int]:
+        """Hidden parts around the main element, or around all articles and with more text than the rest of the page."""
+        mains, articles = ([parts for name, parts in self.around if name == tag] for tag in ("main", "article"))
+        holds_all = set.intersection(*articles) if articles else set()
+        return frozenset(set().union(*mains) | {part for part in holds_all if self.sizes[part] > self.sizes[0]})
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.elements += 1
         self.lines[-1].tags += 1
         self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         if tag in VOID:
@@ -96,15 +119,15 @@ class LineParser(HTMLParser):
         if tag in ("p", "li", "option") and self.open and self.open[-1][0] == tag:
             self._close(len(self.open) - 1)
         if tag in BLOCKS or tag in OTHER:
-            other = self._is_other(tag, dict(attrs))
-            self.containers += 1
-            if tag in ("article", "main"):
-                self.articles[self.containers] = tag
-            self.open.append((tag, self.containers if tag in CONTAINERS else 0, other))
+            other = self.elements not in self.shown and self._is_other(tag, dict(attrs))
+            self.open.append((tag, self.elements, other))
             self.hidden += other
+            if tag in ("article", "main"):
+                self.articles[self.elements] = tag
+                self.around.append((tag, self._hidden_parts()))
             self._break()
-        elif attrs and self._is_other(tag, dict(attrs)):
-            self.open.append((tag, 0, True))
+        elif attrs and self.elements not in self.shown and self._is_other(tag, dict(attrs)):
+            self.open.append((tag, self.elements, True))
             self.hidden += 1
 
     def _close(self, place: int) -> None:
@@ -117,7 +140,7 @@ class LineParser(HTMLParser):
             if self.open[place][0] == tag:
                 self._close(place)
                 break
-            if self.open[place][1] and tag not in CONTAINERS and tag not in OTHER:
+            if self.open[place][0] in CONTAINERS and tag not in CONTAINERS and tag not in OTHER:
                 break  # a stray end tag does not close the containers around it
         if tag == "a" or tag in BLOCKS:
             self.in_link = False
@@ -125,12 +148,21 @@ class LineParser(HTMLParser):
             self._break()
 
     def handle_data(self, data: str) -> None:
+        for part in self._hidden_parts() if self.hidden else (0,):
+            self.sizes[part] += len(data.strip())
         if not self.hidden:
             self.lines[-1].parts.append(data)
             if data.strip() and not (self.in_link and all(tag not in HEADINGS for tag, _, _ in self.open)):
                 self.lines[-1].only_links = False
 
 
+def parse(html: str, shown: frozenset[int] = frozenset()) -> LineParser:
+    parser = LineParser(shown)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
 def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     """Gaussian average over neighbouring lines."""
     reach = max(1, int(np.ceil(3 * sigma)))
@@ -175,9 +207,9 @@ def content_region(lines: list[Line], marked: np.ndarray, articles: dict[int, st
 
 def main_text(html: str) -> str:
     """The article's blocks, white space folded, joined by empty lines; empty if there are none."""
-    parser = LineParser()
-    parser.feed(html)
-    parser.close()
+    parser = parse(html)
+    if wrappers := parser.wrappers():
+        parser = parse(html, wrappers)
     lines = [(text, line) for line in parser.lines if (text := line.text())]
     if not lines:
         return ""

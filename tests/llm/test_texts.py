@@ -84,6 +84,20 @@ def test_whole_article_is_taken_from_nested_containers():
         assert main_text(f"<body>{links}{html}<footer>End</footer></body>").split("\n\n") == want
 
 
+def test_names_of_parts_hide_them_and_not_the_article_beside_them():
+    text = "A sentence of the article that goes on for a while, as they do."
+    for name in ("content has-sidebar", "layout no-sidebar", "post comments-open", "with-tags", "share-enabled page"):
+        assert main_text(f"<body><div class='{name}'><p>{text}</p></div></body>") == text, name
+    for name in ("sidebar", "box comments", "comment-list", "cookie-notice", "post-tags", "site_footer", "share-buttons", "ad"):
+        assert main_text(f"<body><div><p>{text}</p></div><div class='{name}'><p>{text}</p></div></body>") == text, name
+    for around in ("div class='sidebar'", "div id='comments'", "form", "div role='dialog'"):
+        for tag in ("main", "article"):
+            html = f"<body><nav>Home</nav><{around}><{tag}><p>{text}</p></{tag}></{around.split()[0]}></body>"
+            assert main_text(html) == text, html
+    replies = f"<div id='comments'><article><p>{text * 9}</p></article></div>"
+    assert main_text(f"<body><article><p>{text}</p></article>{replies}</body>") == text
+
+
 def test_plan_uses_up_every_piece_within_the_window():
     drawn = np.random.default_rng(3).integers(1, 257, 5000)
     histogram = dict(zip(*np.unique(drawn, return_counts=True), strict=True))
