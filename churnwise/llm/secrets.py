@@ -30,9 +30,16 @@ _LEAST_VALUE = 8
 
 _B64 = "A-Za-z0-9+/"
 #: DER keys start with a SEQUENCE, so their base64 form starts with M; OpenSSH keys with their magic.
-_DER_B64 = re.compile(rf"(?<![{_B64}])M[{_B64}]{{39,}}(?:\r?\n[{_B64}]+)*={{0,2}}")
+_START = rf"(?:(?<![{_B64}])|(?<=\\[nrt]))"
+_DER_B64 = re.compile(rf"{_START}M[{_B64}]{{39,}}")
 _DER_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9a-f]{62,}|[0-9A-F]{62,})")
-_SSH = re.compile(rf"(?<![{_B64}])b3BlbnNzaC1rZXktdjE[{_B64}]+(?:\r?\n[{_B64}]+)*={{0,2}}")
+_SSH = re.compile(rf"{_START}b3BlbnNzaC1rZXktdjE[{_B64}]+(?:\r?\n[{_B64}]+)*={{0,2}}")
+#: Lines of a key may be parted by white space, as in indented or joined text, or by escapes, as in JSON strings.
+_GAP = r"(?:\s|\\+[nrt])"
+_LINE = re.compile(rf"{_GAP}*([{_B64}]+)")
+_LINES = re.compile(rf"[{_B64}]+(?:{_GAP}+[{_B64}]+)*")
+_NO_DATA = re.compile(rf"{_GAP}|=")
+_REST = re.compile(rf"[{_B64}]*={{0,2}}")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -42,7 +49,7 @@ _FOUND_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 
 
 def _decode(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text).replace("-", "+").replace("_", "/")
+    text = _NO_DATA.sub("", text).replace("-", "+").replace("_", "/")
     text = text[:len(text) - (len(text) % 4 == 1)]
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4))
@@ -90,6 +97,25 @@ def is_der_key(data: bytes) -> bool:
     return False
 
 
+def der_key_size(start: bytes) -> int:
+    """Bytes of the SEQUENCE that starts here if a version number comes first in it, as in all key forms; else 0."""
+    size = start[1] & 0x7F if start[1] & 0x80 else 0
+    if start[0] != _SEQUENCE or size > 4 or start[2 + size:4 + size] != bytes([_INTEGER, 1]):
+        return 0
+    return 2 + size + (int.from_bytes(start[2:2 + size]) if size else start[1])
+
+
+def ssh_key_size(data: bytes) -> int:
+    """Bytes of an OpenSSH key with its public keys and the private part; more than there are if it is cut off."""
+    at = len(b"openssh-key-v1\0")
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4])
+    keys, at = int.from_bytes(data[at:at + 4]), at + 4
+    for _ in range(keys + 1):
+        at += 4 + int.from_bytes(data[at:at + 4])
+    return at
+
+
 def is_ssh_key(data: bytes) -> bool:
     """The OpenSSH magic, then cipher, key derivation and options as length-prefixed strings."""
     magic = b"openssh-key-v1\0"
@@ -112,15 +138,38 @@ def is_jwt(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
 
 
+def _encoded_end(text: str, at: int, size: int) -> int:
+    """Where the base64 form of ``size`` bytes ends that starts at a place and may run over several lines; 0 if cut off."""
+    left = -(-size * 4 // 3)
+    while line := _LINE.match(text, at):
+        if left <= len(line[1]):
+            return _REST.match(text, line.start(1) + left).end()
+        left, at = left - len(line[1]), line.end()
+    return 0
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    end = 0
+    for m in _DER_B64.finditer(text):
+        if m.start() >= end and (size := der_key_size(_decode(m[0][:40]))):
+            key_end = _encoded_end(text, m.start(), size)
+            if key_end and is_der_key(_decode(text[m.start():key_end])):
+                end = key_end
+                yield "der_key", m.start(), end
+    for m in _SSH.finditer(text):
+        data = _decode(_LINES.match(text, m.start())[0])
+        if is_ssh_key(data):
+            yield "ssh_key", m.start(), _encoded_end(text, m.start(), ssh_key_size(data)) or m.end()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then kind as listed."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= _LEAST_VALUE]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found += [("der_key", *m.span()) for m in _DER_B64.finditer(text) if is_der_key(_decode(m[0]))]
+    found += _encoded_keys(text)
     found += [("der_key", *m.span()) for m in _DER_HEX.finditer(text)
               if is_der_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2]))]
-    found += [("ssh_key", *m.span()) for m in _SSH.finditer(text) if is_ssh_key(_decode(m[0]))]
     found += [("jwt", *m.span()) for m in _JWT.finditer(text) if is_jwt(m[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 

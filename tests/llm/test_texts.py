@@ -56,6 +56,26 @@ def test_secrets_are_confirmed_by_structure():
     assert find_secrets("ſecret=abcdefghij") == []
 
 
+def _long_der(tag: int, content: bytes) -> bytes:
+    return bytes([tag, 0x82]) + len(content).to_bytes(2) + content
+
+
+def test_keys_are_found_however_their_lines_are_joined():
+    """Both keys are made up for the test: they have the form of a key and random content."""
+    rng = np.random.default_rng(6)
+    rsa = _long_der(0x30, _der(0x02, b"\0") + b"".join(_long_der(0x02, rng.bytes(200)) for _ in range(8)))
+    fields = [b"none", b"none", b""], [rng.bytes(51), rng.bytes(300)]
+    none, keys = (b"".join(len(f).to_bytes(4) + f for f in part) for part in fields)
+    ssh = b"openssh-key-v1\0" + none + (1).to_bytes(4) + keys
+    for kind, key in (("der_key", rsa), ("ssh_key", ssh)):
+        encoded = base64.b64encode(key).decode()
+        lines = [encoded[i:i + 64] for i in range(0, len(encoded), 64)]
+        for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", " ", ""):
+            for end in (f"{gap}-----END", f"{gap or ' '}and words after it"):
+                text = f"-----BEGIN{gap or ' '}{gap.join(lines)}{end}"
+                assert [(k, text[a:b]) for k, a, b in find_secrets(text) if k.endswith("key")] == [(kind, gap.join(lines))], (kind, gap)
+
+
 def test_article_is_taken_without_what_surrounds_it():
     long = "A sentence of the article that goes on for a while, as they do. " * 5
     html = f"""<html><head><title>no</title><style>p {{}}</style></head><body><header>Site</header><nav><ul><li><a>Home</a></ul></nav>
