@@ -9,9 +9,8 @@ part of what the item's own text scores. Block-max WAND keeps that cheap:
 * Items lie in blocks that know the highest score each term can give in them. A
   block is opened only if the passage's terms can reach its lowest threshold.
 
-A candidate counts once the word runs of its question and of its answer are found
-in the document. The last sentence of an item is taken for its answer where the
-benchmark does not name one.
+A candidate counts once enough of its word runs are found in the document: of the
+question and of the answer where the benchmark names answers, else of the whole item.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from churnwise.llm.batches import slices
 K1, B = 1.2, 0.75
 SCORE_SHARE = 0.6  # of an item's own score
 ESSENTIAL_SHARE = 0.7  # of an item's own score that its essential terms make up; over 1 - SCORE_SHARE
-OVERLAP = 0.6  # of the word runs of question and answer
+OVERLAP = 0.6  # of the word runs of question and answer, or of an item without an answer
 RUN_WORDS = 3
 BLOCK_ITEMS = 32
 SHARD_ITEMS = 20_000  # in one index; a larger benchmark is searched index by index
@@ -51,15 +50,6 @@ def runs(tokens: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return {tuple(tokens[i:i + size]) for i in range(len(tokens) - size + 1)} if size else set()
 
 
-def split_item(text: str) -> tuple[str, str]:
-    """(question, answer): the answer is the last sentence that has at least three words, with what follows it."""
-    end = len(text)
-    while (end := max(text.rfind(mark, 0, end) for mark in (". ", "? ", "! ", "\n"))) > 0:
-        if len(words(text[end + 1:])) >= RUN_WORDS:
-            return text[:end + 1], text[end + 1:]
-    return text, ""
-
-
 def overlap(part: list[bytes], passage: list[bytes]) -> float:
     """The share of a part's runs of three words, or of all its words if it has fewer, in a passage; 1 for no words."""
     wanted = runs(part, min(RUN_WORDS, len(part)))
@@ -169,11 +159,11 @@ def _indexes(benchmark: DataFrame, shard_items: int) -> Iterator[BenchmarkIndex]
     """Indexes of at most about ``shard_items`` items each."""
     items = benchmark.where("item_id IS NOT NULL")
     shards = -(-items.count() // shard_items)
-    answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else None
+    answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else F.lit("")
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).select(
-            F.col("item_id").cast("long"), F.coalesce("text", F.lit("")), *([answer] if answer is not None else []))
-        parts = [(r[0], r[1], r[2]) if len(r) == 3 else (r[0], *split_item(r[1])) for r in rows.collect()]
+            F.col("item_id").cast("long"), F.coalesce("text", F.lit("")), answer)
+        parts = [tuple(row) for row in rows.collect()]
         if any(words(q) or words(a) for _, q, a in parts):
             yield BenchmarkIndex(parts)
 

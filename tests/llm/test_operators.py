@@ -69,6 +69,16 @@ def test_benchmark_items_are_found_as_a_whole(spark, docs, none):
     assert without_leaks(docs, items.limit(0)).count() == len(ROWS) and benchmark_leaks(none, items).count() == 0
 
 
+def test_cut_and_edited_benchmark_items_are_found(spark):
+    item = "A crate holds twelve jars and each jar weighs three pounds when it is full. How heavy are five crates? They weigh 180 pounds."
+    docs = spark.createDataFrame([(1, f"{WORDS} {item[:-23]} {WORDS}"), (2, item.replace("180", "many")), (3, item[:40]), (4, WORDS)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Something else is asked here, and nobody has an answer to it.")], "item_id long, text string")
+    assert {(r[0], r[1]) for r in benchmark_leaks(docs, items).collect()} == {(1, 1), (2, 1)}
+    answered = spark.createDataFrame([(1, item[:-23], "They weigh 180 pounds.")], "item_id long, text string, answer string")
+    assert [r[0] for r in benchmark_leaks(docs.where("doc_id != 2"), answered).collect()] == []
+
+
 def test_toxic_documents_are_dropped_and_held_out_good_ones_kept(spark):
     """Made-up documents: every fourth holds an insult; a third have no label."""
     texts = [(i, f"{WORDS} number{i % 50} " + ("idiot " * 3 if i % 4 == 0 else "friend"), 1) for i in range(600)]
