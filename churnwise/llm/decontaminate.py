@@ -19,6 +19,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, repeat
 
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.batches import slices
+from churnwise.workspace import stored
 
 K1, B = 1.2, 0.75
 SCORE_SHARE = 0.6  # of an item's own score
@@ -56,25 +58,39 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(wanted & runs(passage, min(RUN_WORDS, len(part)))) / len(wanted) if wanted else 1.0
 
 
+@dataclass
+class Statistics:
+    """What scores depend on, of all benchmark items that have words."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    frequency: dict[bytes, int]  # items that hold a term
+
+
 class BenchmarkIndex:
-    """Inverted index of benchmark items with block maxima and thresholds."""
+    """Inverted index of benchmark items with block maxima and thresholds.
+
+    ``whole`` describes the whole benchmark if the items are only a part of it.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], whole: Statistics | None = None):
         texts = [(key, words(question), words(answer)) for key, question, answer in items]
         texts = sorted((t for t in texts if t[1] or t[2]), key=lambda t: len(t[1]) + len(t[2]))
         self.ids = [key for key, _, _ in texts]
         self.parts = [(question, answer) for _, question, answer in texts]
         counts = [Counter(question + answer) for _, question, answer in texts]
         lengths = np.array([sum(c.values()) for c in counts], dtype=float)
-        self.longest = int(lengths.max(initial=1))
-        frequency = Counter(term for c in counts for term in c)
-        self.terms = {term: i for i, term in enumerate(frequency)}
+        found_in = Counter(term for c in counts for term in c)
+        whole = whole or Statistics(len(texts), float(lengths.mean()), int(lengths.max()), found_in)
+        self.longest, frequency = whole.most_words, whole.frequency
+        self.terms = {term: i for i, term in enumerate(found_in)}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         essential: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         self.thresholds, self.least_essential = np.zeros(len(texts)), np.zeros(len(texts))
         for i, found in enumerate(counts):
-            norm = K1 * (1 - B + B * lengths[i] / lengths.mean())
-            scores = sorted((math.log1p((len(texts) - frequency[t] + 0.5) / (frequency[t] + 0.5)) * n * (K1 + 1)
+            norm = K1 * (1 - B + B * lengths[i] / whole.mean_words)
+            scores = sorted((math.log1p((whole.items - frequency[t] + 0.5) / (frequency[t] + 0.5)) * n * (K1 + 1)
                              / (n + norm), self.terms[t]) for t, n in found.items())
             own = sum(score for score, _ in scores)
             self.thresholds[i] = SCORE_SHARE * own
@@ -155,17 +171,32 @@ def _find(batches: Iterable[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
                                              names=[field.split()[0] for field in LEAK_SCHEMA.split(", ")])
 
 
+def _item_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        texts = [words(q) + words(a) for q, a in zip(batch["text"].to_pylist(), batch["answer"].to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["shard"], pa.array(map(len, texts), pa.int64()), pa.array([list(set(t)) for t in texts], pa.list_(pa.binary()))],
+            names=["shard", "n_words", "terms"])
+
+
 def _indexes(benchmark: DataFrame, shard_items: int) -> Iterator[BenchmarkIndex]:
-    """Indexes of at most about ``shard_items`` items each."""
+    """Indexes of at most about ``shard_items`` items each, which score as one index of all items would."""
+    answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else F.lit("")
     items = benchmark.where("item_id IS NOT NULL")
     shards = -(-items.count() // shard_items)
-    answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else F.lit("")
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"),
+                         answer.alias("answer"), F.pmod(F.xxhash64("item_id"), F.lit(max(1, shards))).alias("shard"))
+    if shards > 1:
+        counted = items.mapInArrow(_item_terms, "shard long, n_words long, terms array<binary>").where("n_words > 0")
+        sizes = counted.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+        frequency = stored(counted.select("shard", F.explode("terms").alias("term")).groupBy("term").agg(
+            F.count("*").alias("items"), F.collect_set("shard").alias("shards")), "benchmark-terms")
     for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).select(
-            F.col("item_id").cast("long"), F.coalesce("text", F.lit("")), answer)
-        parts = [tuple(row) for row in rows.collect()]
+        parts = [tuple(row) for row in items.where(F.col("shard") == shard).drop("shard").collect()]
         if any(words(q) or words(a) for _, q, a in parts):
-            yield BenchmarkIndex(parts)
+            yield BenchmarkIndex(parts, Statistics(*sizes, {
+                bytes(row["term"]): row["items"] for row in frequency.where(F.array_contains("shards", F.lit(shard).cast("long")))
+                .select("term", "items").collect()}) if shards > 1 else None)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shard_items: int = SHARD_ITEMS) -> DataFrame:

@@ -79,6 +79,14 @@ def test_cut_and_edited_benchmark_items_are_found(spark):
     assert [r[0] for r in benchmark_leaks(docs.where("doc_id != 2"), answered).collect()] == []
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    texts = [" ".join(f"w{(i * j) % 37}" for j in range(1, 8 + i % 9)) + f" only{i}" for i in range(30)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(t.split()[i % 4:])) for i, t in enumerate(texts)], "doc_id long, text string")
+    one, many = (sorted((r[0], r[1], round(r[2], 6)) for r in benchmark_leaks(docs, items, n).collect()) for n in (100, 8))
+    assert one == many and len(one) >= 20
+
+
 def test_toxic_documents_are_dropped_and_held_out_good_ones_kept(spark):
     """Made-up documents: every fourth holds an insult; a third have no label."""
     texts = [(i, f"{WORDS} number{i % 50} " + ("idiot " * 3 if i % 4 == 0 else "friend"), 1) for i in range(600)]
