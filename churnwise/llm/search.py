@@ -90,8 +90,9 @@ def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             lists = np.frombuffer(lists).reshape(dims, len(ids))
             found = []
             for key, query in zip(query_ids, queries, strict=True):
-                # one more than asked for, as the query may find itself
-                places, scores = max_score(query, lists, ids, k + 1) if dims else (np.arange(len(ids)), np.zeros(len(ids)))
+                # as many more than asked for as there are rows in which the query may find itself
+                most = k + int((ids == key).sum())
+                places, scores = max_score(query, lists, ids, most) if dims else (np.arange(len(ids)), np.zeros(len(ids)))
                 others = ids[places] != key
                 found.append((np.full(others.sum(), key), ids[places][others], scores[others].astype(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
@@ -105,14 +106,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int,
     Both tables have vec_id and embedding. A query never finds its own id. Rows
     with a null id and vectors that are null or hold null or non-finite components
     take no part; only vectors of the query's length are candidates; ties go to
-    the smaller vec_id; repeated rows count as often as they occur.
+    the smaller vec_id; repeated rows of ``vectors`` count as often as they occur,
+    those of ``queries`` once.
     """
     spark = vectors.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     of = ["vec_id", "embedding"]
     held = vectors.select(of).mapInArrow(partial(_blocks, rows=block_rows), BLOCK_SCHEMA) \
         .withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(parts)))
-    asked = queries.select(of).mapInArrow(partial(_blocks, rows=query_rows), BLOCK_SCHEMA) \
+    asked = queries.select(of).distinct().mapInArrow(partial(_blocks, rows=query_rows), BLOCK_SCHEMA) \
         .select("dims", F.col("ids").alias("query_ids"), F.col("lists").alias("query_lists"),
                 F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("shard"))
     best = asked.join(held, ["shard", "dims"]).mapInArrow(partial(_search, k=k), BEST_SCHEMA)

@@ -117,6 +117,13 @@ def test_vectors(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, 65536), (0, 2, 2, 65536), (5, 1, 4, 1376256), (5, 2, 3, 1048576)]
 
 
+def test_repeated_vectors_hide_no_neighbours(spark):
+    rows = [(0, [9.0]), (0, [9.0]), (0, [9.0]), (1, [3.0]), (2, [2.0]), (3, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_vectors(vectors, vectors.where("vec_id = 0"), 2).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 1), (2, 2)]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = dt.date
     entries = spark.createDataFrame(
