@@ -16,7 +16,7 @@ from churnwise.llm.near_duplicates import near_duplicates
 from churnwise.llm.packing import pack_documents
 from churnwise.llm.quality import fit_importance, keep_resampled
 from churnwise.llm.secrets import redact_secrets
-from churnwise.workspace import fresh_folder
+from churnwise.workspace import fresh_folder, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +26,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    repeated = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep one row, with the smallest id; rows without an id or without words all stay."""
+    groups = near_duplicates(docs).where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id").agg(
+        F.max(F.expr("doc_id != component_id")).alias("is_copy"), F.count("*").alias("n_rows"))
+    marked = stored(groups.where("is_copy OR n_rows > 1"), "copied-documents")
+    repeated = stored(marked.where("NOT is_copy"), "repeated-documents")  # few as a rule, so that no text is moved for them
+
+    def same(ids):
+        return (docs["doc_id"] == ids["doc_id"]) & docs["text"].rlike(r"[^ \t\n\x0B\f\r]")
+
+    return docs.join(marked, same(marked), "left_anti").union(
+        docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from churnwise.llm.records import read_token_records, write_token_records
 from churnwise.llm.search import nearest_vectors
 from churnwise.llm.secrets import redact_secrets, secret_spans
 from churnwise.llm.url_lists import match_url_lists
+from corpus_pipeline import keep_one_of_near_copies
 from tests.llm.test_texts import TOKENIZER
 
 WORDS = " ".join(f"word{i}" for i in range(40))
@@ -45,6 +46,14 @@ def test_near_duplicates(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_one_row_of_near_copies_stays(spark, docs):
+    rows = [*ROWS, (1, WORDS, 0), (2, "", 0), (4, "", 0), (6, "other " * 3000, 0)]
+    kept = keep_one_of_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted((r["doc_id"] or 0, len(r["text"] or "")) for r in kept.collect()) == [
+        (0, len(WORDS)), (1, len(WORDS)), (2, 0), (3, 0), (4, 0), (4, 0), (6, 18000)]
+    assert kept.columns == docs.columns
+
+
 def test_records_and_packing(spark, docs, none):
     where = folder()
     assert write_token_records(docs, where, TOKENIZER, 1).count() == len(ROWS)
