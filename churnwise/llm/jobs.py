@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.decontaminate import benchmark_leaks
+from churnwise.llm.lexical import build_index, search_index
 from churnwise.llm.near_duplicates import near_duplicates
 from churnwise.llm.packing import pack_documents
 from churnwise.llm.pages import extract_pages
@@ -19,6 +20,7 @@ from churnwise.workspace import fresh_folder
 
 END_ID = 1
 NEAREST = 5
+RANKED = 20
 QUERY_EVERY = 50
 
 
@@ -75,3 +77,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def documents_ranked_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by their words."""
+    folder = fresh_folder(spark, "lexical-index")
+    build_index(table(spark, data_dir, "documents"), folder)
+    return search_index(spark, folder, table(spark, data_dir, "benchmark"), RANKED)
