@@ -8,6 +8,8 @@ anchors in every text that holds it, whatever stands around it.
 A fingerprint keeps the ANCHORS anchors with the smallest hashes, in text order. Two
 texts are alike as far as their fingerprints share anchors in the same order;
 common runs that unrelated texts have by chance come in any order and count little.
+A run that repeats is a new anchor each time, so that repeated lines weigh as much as
+others of their length.
 """
 
 from __future__ import annotations
@@ -55,7 +57,11 @@ def fingerprint(text: str) -> str:
         anchors = np.zeros(len(starts), np.uint64)
         for place in range(K):
             anchors = anchors * np.uint64(0x9E3779B97F4A7C15) + characters[starts + place]
-        anchors = mix(anchors)
+        order = np.argsort(anchors, kind="stable")
+        ranked = anchors[order]
+        repeats = np.empty(len(starts), np.uint64)
+        repeats[order] = np.arange(len(starts)) - np.searchsorted(ranked, ranked)
+        anchors = mix(mix(anchors) + repeats)
     else:
         anchors = ngram_hashes(characters, len(characters))
     distinct, first = np.unique(anchors >> np.uint64(64 - 4 * _DIGITS), return_index=True)

@@ -116,6 +116,8 @@ def test_fingerprints_tell_what_texts_share():
     assert likeness(of, fingerprint(other)) < 0.05
     assert likeness(of, fingerprint(text[:100] + "moved " + text[100:])) > 0.9
     assert len(of) == len(fingerprint(text * 50)) == 512
+    lines = "the same line again\n" * 200
+    assert 0.3 < likeness(fingerprint(lines + text[:4000]), fingerprint(lines + other[:4000])) < 0.7
 
 
 def test_fingerprints_of_odd_texts(spark):
@@ -123,6 +125,6 @@ def test_fingerprints_of_odd_texts(spark):
             (2, "short", "short")]
     named = fingerprints(spark.createDataFrame(rows, "doc_id long, text string, `odd name` string"), {"text": "one", "odd name": "two"})
     found = [tuple(r) for r in with_likeness(named, {"near": ("one", "two")}).select("doc_id", "one", "near").collect()]
-    assert [near for _, _, near in found] == [1, 1, 1, 0, 0, 1]
+    assert [near for _, _, near in found] == [1, 1, pytest.approx(0.9, abs=0.1), 0, 0, 1]
     assert found[0][1] == "" and all(one for _, one, _ in found[1:])
     assert with_likeness(named.limit(0), {"near": ("one", "two")}).count() == 0
