@@ -12,6 +12,7 @@ import itertools
 import json
 import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from churnwise.contract import type_name
 from churnwise.operators.ranking import global_rank, values_at_ranks
-from churnwise.workspace import ensure_checkpoint_dir, has_data
+from churnwise.workspace import ensure_checkpoint_dir, has_data, stored
 
 CATEGORICAL_TYPES = (T.StringType, T.BooleanType)
 COMPLETE_MARKER = "_COMPLETE"
@@ -62,47 +63,39 @@ def split_features(schema: T.StructType, label: str, key: str) -> tuple[list[str
 
 
 # --- exact, repeatable splits ------------------------------------------------------
-def deal_rows(df: DataFrame, sizes: list[int], seed: int, name: str) -> DataFrame:
-    """Number rows 1 to len(sizes) so that exactly ``sizes[i]`` rows get each number but the last.
+def deal_rows(df: DataFrame, sizes: Callable[[int], list[int]], seed: int, name: str) -> DataFrame:
+    """Number rows from 1 so that exactly ``sizes(n)[i]`` of the n rows get each number but the last.
 
-    The choice depends only on the seed and the rows' values. Rows are compared by
-    a seeded hash: a few of its values part the groups, and only copies of the line
-    at such a value are counted out, so no row is sorted or moved.
+    The choice depends only on the seed and the rows' values. The rows are written
+    once with a seeded hash; a few of its values part the groups, and only copies of
+    the line at such a value are told apart by their place. No row is sorted or moved,
+    and whoever reads the result reads stored rows.
     """
-    cols = df.columns
-    line = F.xxhash64(F.lit(seed), *[part for c in cols for part in (F.col(c), F.col(c).isNull())])
-    ends = list(itertools.accumulate(sizes))[:-1]
-    hashed = df.withColumn("_h", line)
-    cuts = values_at_ranks(hashed.select("_h"), "_h", [end for end in ends if end > 0])
-    if not cuts:
-        return df.withColumn(name, F.lit(len(sizes)))
-    values = sorted({value for value, _ in cuts.values()})
+    line = F.xxhash64(F.lit(seed), *[part for c in df.columns for part in (F.col(c), F.col(c).isNull())])
+    rows = stored(df.withColumns({"_h": line, "_place": F.monotonically_increasing_id()}), "dealt-rows")
+    ends = list(itertools.accumulate(sizes(rows.count())))[:-1]
+    cuts = values_at_ranks(rows.select("_h"), "_h", [end for end in ends if end > 0])
     number = F.lit(1 + sum(end <= 0 for end in ends))
-    apart = number + sum(((F.col("_h") > value).cast("int") for value, _ in cuts.values()), F.lit(0))
-    clear = hashed.where(~F.col("_h").isin(values)).withColumn(name, apart.cast("int")).drop("_h")
-    at_cut = hashed.where(F.col("_h").isin(values)).groupBy(*cols, "_h").agg(F.count(F.lit(1)).alias("_copies"))
-    smaller = F.create_map(*[F.lit(x) for value, before in sorted(set(cuts.values())) for x in (value, before)])
-    earlier = F.coalesce(F.sum("_copies").over(
-        Window.partitionBy("_h").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = at_cut.withColumn("_before", smaller[F.col("_h")] + earlier) \
-        .withColumn("_place", F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_copies"))))
-    counted = number + sum(((F.col("_place") > end).cast("int") for end in cuts), F.lit(0))
-    return clear.unionByName(placed.withColumn(name, counted.cast("int")).select(*cols, name))
+    for end, (value, smaller) in cuts.items():
+        copies = rows.where(F.col("_h") == value).select("_place")
+        last = values_at_ranks(copies, "_place", [end - smaller])[end - smaller][0]
+        number += ((F.col("_h") > value) | (F.col("_h") == value) & (F.col("_place") > last)).cast("int")
+    return rows.withColumn(name, number).drop("_h", "_place")
 
 
 def holdout_split(df: DataFrame, seed: int = 67, test_share: float = 0.2,
                   flag: str = "is_test") -> DataFrame:
     """Mark exactly ceil(test_share·n) rows as test, chosen by a seeded hash of their values."""
-    n = df.count()
-    n_test = math.ceil(test_share * n - 1e-9)
-    dealt = deal_rows(df, [n_test, n - n_test], seed, "_side")
-    return dealt.withColumn(flag, F.col("_side") == 1).drop("_side")
+    def sides(n: int) -> list[int]:
+        n_test = math.ceil(test_share * n - 1e-9)
+        return [n_test, n - n_test]
+
+    return deal_rows(df, sides, seed, "_side").withColumn(flag, F.col("_side") == 1).drop("_side")
 
 
 def assign_folds(df: DataFrame, folds: int = 5, seed: int = 67, name: str = "fold") -> DataFrame:
     """Deal rows into ``folds`` folds whose sizes differ by at most one, by seeded hash."""
-    n = df.count()
-    return deal_rows(df, [n // folds + (k < n % folds) for k in range(folds)], seed, name)
+    return deal_rows(df, lambda n: [n // folds + (k < n % folds) for k in range(folds)], seed, name)
 
 
 # --- one-hot vocabulary ------------------------------------------------------------
@@ -215,10 +208,29 @@ def with_booleans_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("string") for c in bools}) if bools else df
 
 
+ROWS_A_TASK = 4_000  # from which another core speeds up a tree
+MOST_ROWS_A_TASK = 1_000_000
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Stored training rows in as many partitions as keep the cores busy without tiny tasks."""
+    n, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(-(-n // ROWS_A_TASK), max(cores, -(-n // MOST_ROWS_A_TASK)))))
+
+
+def encode(pipeline: Pipeline, rows: DataFrame, keep: tuple[str, ...] = ()) -> tuple[list, DataFrame]:
+    """The pipeline's encoders fitted on the rows, and the rows' stored feature vectors and labels."""
+    *encoders, trees = pipeline.getStages()
+    fitted = Pipeline(stages=encoders).fit(rows)
+    vectors = fitted.transform(rows).select(trees.getFeaturesCol(), trees.getLabelCol(), *keep)
+    return fitted.stages, stored(vectors, "features")
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit on a training frame whose partitions Spark has evened out by size."""
+    """Fit encoder and trees; the rows are encoded once, since every tree reads them again."""
     ensure_checkpoint_dir(train.sparkSession)
-    return pipeline.fit(train.hint("rebalance"))
+    encoders, vectors = encode(pipeline, train)
+    return PipelineModel([*encoders, pipeline.getStages()[-1].fit(spread(vectors))])
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

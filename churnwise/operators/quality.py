@@ -36,20 +36,6 @@ def rule_counts(df: DataFrame, rule_name: str, rule_text: str) -> DataFrame:
     )
 
 
-def observe_rule(df: DataFrame, rule_name: str, rule_text: str) -> DataFrame:
-    """Attach pass and fail counters of a rule to ``df`` as observed metrics.
-
-    Works on batch and streaming DataFrames; the rows pass through unchanged.
-    """
-    passed = F.coalesce(F.expr(rule_text), F.lit(False))
-    return df.observe(
-        rule_name,
-        F.count(F.lit(1)).alias("rows_seen"),
-        F.count_if(passed).alias("rows_passed"),
-        F.count_if(~passed).alias("rows_failed"),
-    )
-
-
 def long_form(df: DataFrame, columns: list[str], values: dict[str, Callable[[str], Column]]) -> DataFrame:
     """One row per input row and column: ``column_name`` plus one value per entry of ``values``.
 

@@ -20,7 +20,6 @@ from churnwise.operators.cleaning import (
     gold_table,
     is_missing,
     project_contract,
-    required_present,
     silver_table,
 )
 from churnwise.operators.quality import (
@@ -272,11 +271,6 @@ def publish_table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta.join(counts, "table_name").select("table_name", "table_comment", "quality", "row_count")
 
 
-def required_rule(df: DataFrame, contract: ColumnContract):
-    """Predicate of silver's row rule on a projected frame (exported for reports)."""
-    return required_present(df, contract.required_columns)
-
-
 # --- DuckDB statements of what the jobs return (used by tests) ---------------
 def _view(cols: list[str]) -> str:
     return ", ".join(sqltext.q(c) for c in cols)

@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise import schema
-from churnwise.functions.temporal import utc_date
+from churnwise.functions.temporal import utc_date, utc_month
 from churnwise.operators import modeling as M
 from churnwise.operators.cleaning import gold_table, scoring_table, silver_table
 from churnwise.plans.layers import gold_rows
 from churnwise.sources import extracts
 from churnwise.sources.tables import TableStore
-from churnwise.workspace import fresh_folder, shared_root, stored
+from churnwise.workspace import ensure_checkpoint_dir, fresh_folder, shared_root, stored
 
 SPLIT_SEED = 67
 TEST_SHARE = 0.2
@@ -71,7 +71,7 @@ class Fitted:
         return (self.numeric if self.passthrough else []) + self.categorical
 
 
-PARALLEL_FITS = 4  # models fitted side by side; a boosted tree leaves much of a cluster idle
+PARALLEL_FITS = 8  # models fitted side by side; a boosted tree leaves much of a cluster idle
 
 
 def side_by_side(spark: SparkSession, jobs: list[Callable]) -> list:
@@ -100,7 +100,7 @@ class Workspace:
     def contents(self) -> tuple[int, int]:
         """Row count and an order-free checksum of gold."""
         line = F.xxhash64(*[part for c in self.gold.columns for part in (F.col(c), F.col(c).isNull())])
-        return tuple(self.gold.agg(F.count(F.lit(1)), F.coalesce(F.sum(line.cast("decimal(38,0)")), F.lit(0))).first())
+        return tuple(self.split.agg(F.count(F.lit(1)), F.coalesce(F.sum(line.cast("decimal(38,0)")), F.lit(0))).first())
 
     @property
     def dataset_size(self) -> int:
@@ -108,7 +108,7 @@ class Workspace:
 
     @cached_property
     def split(self) -> DataFrame:
-        return stored(M.holdout_split(self.gold, self.seed, self.test_share), "split")
+        return M.holdout_split(self.gold, self.seed, self.test_share)
 
     @property
     def train(self) -> DataFrame:
@@ -261,7 +261,7 @@ def champion_challenger(spark: SparkSession, data_dir: str, presets: DataFrame |
 def tune_boosted_trees(spark: SparkSession, data_dir: str, grid_trees: tuple[int, ...] = (100, 300)) -> DataFrame:
     """Grid search of tree count, depth and rate on a validation fifth of the training side."""
     ws = Workspace.prepare(spark, data_dir)
-    inner = stored(M.holdout_split(ws.train, SPLIT_SEED, TEST_SHARE, "is_val"), "validation-split")
+    inner = M.holdout_split(ws.train, SPLIT_SEED, TEST_SHARE, "is_val")
     fit_rows = inner.where(~F.col("is_val")).drop("is_val")
     val = inner.where(F.col("is_val")).drop("is_val")
 
@@ -282,16 +282,20 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, grid_trees: tuple[int
 def kfold_model_evaluation(spark: SparkSession, data_dir: str, folds: int = 5,
                            presets: DataFrame | None = None) -> DataFrame:
     """Five-fold cross-validated accuracy, log loss and recall of preset A; fold 0 holds the means."""
-    ws = Workspace.prepare(spark, data_dir, presets=presets)
-    dealt = stored(M.assign_folds(ws.gold, folds, SPLIT_SEED), "folds")
+    preset = M.read_presets(presets if presets is not None else extracts.model_presets(spark, data_dir))[PRESET_A]
+    dealt = M.assign_folds(gold_rows(spark, data_dir), folds, SPLIT_SEED)
+    numeric, categorical = M.split_features(dealt.drop("fold").schema, schema.LABEL_COLUMN, schema.KEY_COLUMN)
+    pipeline = M.churn_pipeline(categorical, numeric, preset, schema.LABEL_COLUMN)
+    # a category that only the held-out fold has is 0 in all training rows, so no tree can use it
+    _, vectors = M.encode(pipeline, dealt, ("fold",))
 
     def evaluate(k: int) -> tuple:
-        fitted = ws.fit(ws.presets[PRESET_A], dealt.where(F.col("fold") != k).drop("fold"))
-        held = dealt.where(F.col("fold") == k).drop("fold")
-        m = M.classification_metrics(M.score(fitted.model, held, [schema.LABEL_COLUMN]),
-                                     schema.LABEL_COLUMN, "probability", "prediction").first()
+        trees = pipeline.getStages()[-1].fit(M.spread(vectors.where(F.col("fold") != k)))
+        scored = M.score(trees, vectors.where(F.col("fold") == k), [schema.LABEL_COLUMN])
+        m = M.classification_metrics(scored, schema.LABEL_COLUMN, "probability", "prediction").first()
         return k, m["rows"], m["accuracy"], m["log_loss"], m["recall"]
 
+    ensure_checkpoint_dir(spark)
     rows = side_by_side(spark, [partial(evaluate, k) for k in range(1, folds + 1)])
     total = sum(r[1] for r in rows)
     means = [sum(r[i] for r in rows) / folds for i in (2, 3, 4)]
@@ -476,7 +480,7 @@ def score_distribution(scores: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` has the arrival time of each scoring file.
     """
-    month = F.date_format(schema.ARRIVAL_COLUMN, "yyyy-MM").alias("delivery_month")
+    month = utc_month(scores.sparkSession, F.col(schema.ARRIVAL_COLUMN)).alias("delivery_month")
     number = F.least(F.floor(F.col("churn_probability") * SCORE_BINS).cast("int") + 1, F.lit(SCORE_BINS)).alias("bin")
     counts = scores.groupBy(schema.SOURCE_FILE_COLUMN, number).count().join(files, schema.SOURCE_FILE_COLUMN) \
         .groupBy(month, "bin").agg(F.sum("count").alias("rows"))

@@ -22,6 +22,7 @@ from churnwise.plans.modeling import (
     churn_model_training,
     feature_importances,
     feature_schema,
+    kfold_model_evaluation,
     model_decay_by_month,
     retention_precision,
     score_distribution,
@@ -149,3 +150,13 @@ def test_decay_covers_each_later_month_without_training_accounts(spark, small):
     want = [r["month"] for r in rows if number[r["month"]] >= 6 and r["Customer_ID"] not in known]
     assert {month: r["rows"] for month, r in got.items()} == {month: want.count(month) for month in set(want)}
     assert all(r["months_after"] == number[month] - 5 for month, r in got.items())
+
+
+def test_folds_are_scored_by_full_models_of_the_others(spark, tiny):
+    presets = extracts.model_presets(spark, tiny).withColumn("n_estimators", F.lit(3))
+    rows = {r["fold"]: r for r in kfold_model_evaluation(spark, tiny, presets=presets).collect()}
+    assert sorted(rows) == [0, 1, 2, 3, 4, 5]
+    sizes = [rows[k]["rows"] for k in range(1, 6)]
+    assert rows[0]["rows"] == sum(sizes) == gold_rows(spark, tiny).count() and max(sizes) - min(sizes) <= 1
+    for metric in ("accuracy", "log_loss", "recall"):
+        assert rows[0][metric] == pytest.approx(sum(rows[k][metric] for k in range(1, 6)) / 5)

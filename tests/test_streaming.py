@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQueryException
 
 from churnwise.contract import ColumnContract, ColumnRule
 from churnwise.sources.tables import TableStore, open_stored_tables
-from churnwise.streaming.ingest import HEADER_QUARANTINE, LandingIngest
+from churnwise.streaming.ingest import HEADER_QUARANTINE, LandingIngest, infer_landing_schema
 
 CONTRACT = ColumnContract(
     (ColumnRule(1, "id", "keep", "bigint", False), ColumnRule(2, "v", "parse_decimal_comma", "double", False),
@@ -152,3 +152,12 @@ def test_tables_outlive_the_session_catalog_and_roots_share_none(spark, tmp_path
         assert [tuple(r) for r in found] == [("dev", "numbers", "gold", 5)]
     assert store.metadata("numbers") == ("Some numbers", "gold")
     assert open_stored_tables(spark, str(tmp_path / "two")).count() == 0
+
+
+def test_inferred_types_are_numbers_or_text(spark, tmp_path):
+    rows = ["whole;long;longer;part;day;flag;comma;none;mixed", "1;3000000000;123456789012345678901;1.5;2025-01-01;true;23,99;;7",
+            "2;4;5;NaN;2025-01-02;false;1;;N/D", "-3;;;2;;;;;"]
+    (tmp_path / "one.csv").write_text("\n".join(rows) + "\n")
+    found = {f.name: f.dataType.simpleString() for f in infer_landing_schema(spark, str(tmp_path)).fields}
+    assert found == {"whole": "int", "long": "bigint", "longer": "string", "part": "double", "day": "string", "flag": "string",
+                     "comma": "string", "none": "string", "mixed": "string"}
