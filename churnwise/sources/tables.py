@@ -16,12 +16,13 @@ from __future__ import annotations
 import time
 import uuid
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.workspace import has_data, local_path
+from churnwise.workspace import has_data, is_complete, local_path
 
 RECORD_SCHEMA = ("environment string, name string, location string, comment string, quality string, "
                  "partitioned boolean, recorded_at long")
@@ -41,6 +42,47 @@ def recorded_tables(spark: SparkSession, root: str) -> list[Row]:
     return latest.select("r.*").orderBy("environment", "name").collect()
 
 
+@dataclass
+class NewPartitions:
+    """The rows that shall make up the given partitions of a partitioned table folder."""
+
+    folder: str
+    rows: DataFrame
+    by: str
+    values: list[int]
+
+
+def replace_partitions(new: NewPartitions) -> None:
+    """Put the new rows in place of the partitions' old ones; a partition without new rows ends up empty."""
+    new.rows.hint("rebalance", F.col(new.by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(new.by).parquet(new.folder)
+    filled = {r[0] for r in new.rows.select(new.by).distinct().collect()}
+    for value in sorted(set(new.values) - filled):
+        new.rows.where(F.lit(False)).drop(new.by).write.mode("overwrite").parquet(f"{new.folder}/{new.by}={value}")
+
+
+def replace_once(spark: SparkSession, stage: str, change: Callable[[], list[NewPartitions]]) -> None:
+    """Replace partitions of several tables exactly once, however often this is tried.
+
+    All new rows are written below ``stage`` before any table changes, so a repeat
+    after a failure goes on from there and never reads half-changed tables. Nothing
+    else may change the tables until the repeat has succeeded.
+    """
+    if is_complete(spark, f"{stage}/done"):
+        return
+    fields = "folder string, staged string, by string, `values` array<long>"
+    if not is_complete(spark, f"{stage}/parts"):
+        parts = change()
+        for i, new in enumerate(parts):
+            new.rows.write.mode("overwrite").parquet(f"{stage}/{i}")
+        listed = [(new.folder, f"{stage}/{i}", new.by, new.values) for i, new in enumerate(parts)]
+        spark.createDataFrame(listed, fields).coalesce(1).write.mode("overwrite").parquet(f"{stage}/parts")
+    parts = spark.read.parquet(f"{stage}/parts")
+    for r in parts.collect():
+        replace_partitions(NewPartitions(r["folder"], spark.read.parquet(r["staged"]), r["by"], r["values"]))
+    parts.write.mode("overwrite").parquet(f"{stage}/done")
+
+
 @dataclass
 class TableStore:
     spark: SparkSession

@@ -51,6 +51,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
         not entry.getPath().getName().startswith(("_", ".")) for entry in storage.listStatus(folder))
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a write that Spark has finished."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def local_path(uri: str) -> str:
     """A ``file:`` URI as a plain path; other schemes are returned unchanged."""
     if uri.startswith("file://"):
