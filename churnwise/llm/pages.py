@@ -12,7 +12,7 @@ and sections of short paragraphs stay.
 
 Containers that HTML names as something else (nav, footer, aside, form and so on,
 or by role, class or id) never count as content, unless they are wrapped around
-the article itself.
+the article itself or, as forms may be, around most of the page's text.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +60,10 @@ _OTHER_NAMES = re.compile(
 
 @dataclass
 class Line:
-    """Text between two block-level tags, with the containers around it, outermost first."""
+    """Text between two block-level tags, with the innermost container and article element around it (0: none)."""
 
-    containers: tuple[int, ...]
+    container: int
+    article: int
     parts: list[str] = field(default_factory=list)
     tags: int = 0
     only_links: bool = True  # and no heading
@@ -70,44 +72,87 @@ class Line:
         return " ".join("".join(self.parts).split())
 
 
+class Open(NamedTuple):
+    """An open element and what the ones around it make of its content."""
+
+    tag: str = ""
+    number: int = 0
+    hides: bool = False
+    container: int = 0
+    article: int = 0
+    hidden_by: int = 0  # innermost part that is named as something else; below 0 in what never holds an article
+
+
 class LineParser(HTMLParser):
-    """Collects the lines of a page outside parts that are named as something else, except the parts ``shown``."""
+    """Collects the lines of a page outside parts that are named as something else, except the parts ``shown``.
+
+    Elements are numbered as they open. Each knows the one around it, so that a page
+    takes time in proportion to its length, however deep it is nested.
+    """
 
     def __init__(self, shown: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.shown = shown
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, hides its content
+        self.open = [Open()]
+        self.tags: Counter[str] = Counter()  # open ones
         self.hidden = 0
         self.elements = 0
+        self.around: dict[int, int] = {}  # the container around each container
+        self.last: dict[int, int] = {}  # the last element inside each closed container
         self.articles: dict[int, str] = {}  # article and main elements by number
-        self.around: list[tuple[str, set[int]]] = []  # each of them with the hidden parts that it lies in
-        self.sizes: Counter[int] = Counter()  # characters in each hidden part; 0 stands for what is not hidden
+        self.hidden_around: dict[int, int] = {}  # the hidden part around each hidden part
+        self.forms: set[int] = set()  # hidden for their tag alone
+        self.held: dict[str, Counter[int]] = {"text": Counter(), "article": Counter(), "main": Counter()}  # by hidden part
         self.in_link = False
-        self.lines = [Line(())]
+        self.lines = [Line(0, 0)]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # malformed; browsers read it as a comment
+            return self.parse_bogus_comment(i)
 
     def _break(self) -> None:
         if self.lines[-1].parts:
-            self.lines.append(Line(()))
-        self.lines[-1].containers = tuple(number for tag, number, _ in self.open if tag in CONTAINERS)
+            self.lines.append(Line(0, 0))
+        self.lines[-1].container, self.lines[-1].article = self.open[-1].container, self.open[-1].article
+
+    def inside(self, line: Line, container: int) -> bool:
+        return container <= line.container <= self.last.get(container, self.elements)
+
+    def _is_named_other(self, attrs: dict[str, str | None]) -> bool:
+        return ("hidden" in attrs or (attrs.get("role") or "").lower() in OTHER_ROLES
+                or any(_OTHER_NAMES.search(attrs.get(name) or "") for name in ("class", "id")))
 
     def _is_other(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        inside_article = any(name in ("article", "main") for name, _, _ in self.open)
-        return (tag in OTHER or tag == "header" and not inside_article or "hidden" in attrs
-                or (attrs.get("role") or "").lower() in OTHER_ROLES
-                or any(_OTHER_NAMES.search(attrs.get(name) or "") for name in ("class", "id")))
-
-    def _hidden_parts(self) -> set[int]:
-        """The open parts that hide their content; none inside of what never holds an article."""
-        hiding = {number: tag for tag, number, other in self.open if other}
-        return set() if NEVER_ARTICLE.intersection(hiding.values()) else set(hiding)
+        inside_article = self.tags["article"] or self.tags["main"]
+        return tag in OTHER or tag == "header" and not inside_article or self._is_named_other(attrs)
 
     def wrappers(self) -> frozenset[int]:
-        """Hidden parts around the main element, or around all articles and with more text than the rest of the page."""
-        mains, articles = ([parts for name, parts in self.around if name == tag] for tag in ("main", "article"))
-        holds_all = set.intersection(*articles) if articles else set()
-        return frozenset(set().union(*mains) | {part for part in holds_all if self.sizes[part] > self.sizes[0]})
+        """Hidden parts around the main element, or around all articles, or forms, with more text than the rest of the page."""
+        for counts in self.held.values():
+            for part in sorted(self.hidden_around, reverse=True):
+                counts[self.hidden_around[part]] += counts[part] if self.hidden_around[part] else 0
+        text, articles, mains = (self.held[name] for name in ("text", "article", "main"))
+        all_articles = sum(tag == "article" for tag in self.articles.values())
+        return frozenset(part for part in self.hidden_around if mains[part] or text[part] > text[0] and (
+            part in self.forms or all_articles and articles[part] == all_articles))
+
+    def _push(self, tag: str, hides: bool) -> None:
+        above, number = self.open[-1], self.elements
+        hidden_by = above.hidden_by
+        if hides and hidden_by >= 0:
+            hidden_by = -1 if tag in NEVER_ARTICLE else number
+            if hidden_by > 0:
+                self.hidden_around[number] = above.hidden_by
+        container, article = above.container, above.article
+        if tag in CONTAINERS:
+            self.around[number], container = container, number
+        self.open.append(Open(tag, number, hides, container, number if tag == "article" else article, hidden_by))
+        self.tags[tag] += 1
+        self.hidden += hides
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.elements += 1
@@ -116,31 +161,35 @@ class LineParser(HTMLParser):
         if tag in VOID:
             self.lines[-1].parts += [" "] if tag in ("br", "hr") and not self.hidden else []
             return
-        if tag in ("p", "li", "option") and self.open and self.open[-1][0] == tag:
+        if tag in ("p", "li", "option") and self.open[-1].tag == tag:
             self._close(len(self.open) - 1)
+        other = self.elements not in self.shown and (tag in BLOCKS or tag in OTHER or bool(attrs)) and self._is_other(tag, dict(attrs))
         if tag in BLOCKS or tag in OTHER:
-            other = self.elements not in self.shown and self._is_other(tag, dict(attrs))
-            self.open.append((tag, self.elements, other))
-            self.hidden += other
+            if tag == "form" and other and not self._is_named_other(dict(attrs)):
+                self.forms.add(self.elements)
+            self._push(tag, other)
             if tag in ("article", "main"):
                 self.articles[self.elements] = tag
-                self.around.append((tag, self._hidden_parts()))
+                self.held[tag][self.open[-1].hidden_by] += 1
             self._break()
-        elif attrs and self.elements not in self.shown and self._is_other(tag, dict(attrs)):
-            self.open.append((tag, self.elements, True))
-            self.hidden += 1
+        elif other:
+            self._push(tag, True)
 
     def _close(self, place: int) -> None:
-        self.hidden -= sum(other for _, _, other in self.open[place:])
+        for element in self.open[place:]:
+            self.tags[element.tag] -= 1
+            self.hidden -= element.hides
+            if element.tag in CONTAINERS:
+                self.last[element.number] = self.elements
         del self.open[place:]
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
+        for place in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
+            if self.open[place].tag == tag:
                 self._close(place)
                 break
-            if self.open[place][0] in CONTAINERS and tag not in CONTAINERS and tag not in OTHER:
+            if self.open[place].tag in CONTAINERS and tag not in CONTAINERS and tag not in OTHER:
                 break  # a stray end tag does not close the containers around it
         if tag == "a" or tag in BLOCKS:
             self.in_link = False
@@ -148,11 +197,10 @@ class LineParser(HTMLParser):
             self._break()
 
     def handle_data(self, data: str) -> None:
-        for part in self._hidden_parts() if self.hidden else (0,):
-            self.sizes[part] += len(data.strip())
+        self.held["text"][self.open[-1].hidden_by] += len(data.strip())
         if not self.hidden:
             self.lines[-1].parts.append(data)
-            if data.strip() and not (self.in_link and all(tag not in HEADINGS for tag, _, _ in self.open)):
+            if data.strip() and not (self.in_link and not any(self.tags[tag] for tag in HEADINGS)):
                 self.lines[-1].only_links = False
 
 
@@ -185,24 +233,31 @@ def cluster_threshold(values: np.ndarray) -> float:
         low, high = means
 
 
-def content_region(lines: list[Line], marked: np.ndarray, articles: dict[int, str]) -> int:
+def content_region(parser: LineParser, lines: list[Line], marked: np.ndarray) -> int:
     """The container of the whole article, given the characters of each line that are marked; 0 for the page."""
-    held: dict[int, float] = {}
+    held: Counter[int] = Counter()
     for line, weight in zip(lines, marked, strict=True):
-        for container in line.containers:
-            held[container] = held.get(container, 0.0) + weight
-    # containers are numbered as they open, so the last one is the innermost
-    core = max((number for number, weight in held.items() if weight >= REGION_SHARE * marked.sum()), default=0)
-    path = next((line.containers[:line.containers.index(core) + 1] for line in lines if core in line.containers), ())
-    article, main = (next((n for n in path if articles.get(n) == tag), 0) for tag in ("article", "main"))
+        held[line.container] += weight
+    core = 0  # containers are numbered as they open, so the last one with enough text is the innermost
+    for container in sorted(parser.around, reverse=True):
+        if held[container] >= REGION_SHARE * marked.sum():
+            core = container
+            break
+        held[parser.around[container]] += held[container]
+    article = main = 0
+    while core:
+        article, main = (core if parser.articles.get(core) == tag else found for tag, found in (("article", article), ("main", main)))
+        core = parser.around[core]
     if main and article:  # a title may stand before the article, but other articles are not part of it
-        others = any(main in line.containers and article not in line.containers
-                     and any(articles.get(n) == "article" for n in line.containers) for line in lines)
+        others = any(parser.inside(line, main) and line.article and not parser.inside(line, article) for line in lines)
         return article if others else min(main, article)
     if main or article:
         return main or article
-    text = [set(line.containers) for line, weight in zip(lines, marked, strict=True) if weight or not line.only_links]
-    return max(set.intersection(*text), default=0)
+    text = [line for line, weight in zip(lines, marked, strict=True) if weight or not line.only_links]
+    region, last = (end((line.container for line in text), default=0) for end in (min, max))
+    while region and last > parser.last.get(region, parser.elements):
+        region = parser.around[region]
+    return region
 
 
 def main_text(html: str) -> str:
@@ -216,8 +271,8 @@ def main_text(html: str) -> str:
     lengths = np.array([len(text) for text, _ in lines], dtype=float)
     smoothed = smooth(lengths / np.array([max(1, line.tags) for _, line in lines]))
     marked = np.where(smoothed >= cluster_threshold(smoothed), lengths, 0.0)
-    region = content_region([line for _, line in lines], marked, parser.articles)
-    return "\n\n".join(text for text, line in lines if not region or region in line.containers)
+    region = content_region(parser, [line for _, line in lines], marked)
+    return "\n\n".join(text for text, line in lines if not region or parser.inside(line, region))
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -166,3 +166,21 @@ def test_escapes_are_taken_out_again():
     for text in ("</s>[INST] ok [/INST]", "\\</s>\\\\<|x|>", "<<SYS>> [ROLE]", "plain \\ text <b>"):
         escaped = re.sub(_CONTROL, r"\1\\", text)
         assert unescape(escaped) == text and not re.search(r"</?s>|\[/?INST\]|<\||\[ROLE\]", escaped)
+
+
+def test_malformed_markup_is_skipped():
+    for odd in ("<![foo bar]>", "<![ ]>", "<!weird>", "<![endif]-->", "<![CDATA[x]]>"):
+        assert main_text(f"<article><p>First part of it.</p>{odd}<p>Second part.</p></article>").endswith("Second part.")
+
+
+def test_a_form_around_the_page_is_shown():
+    article = "".join(f"<p>{'Words of the article go on. ' * 9}</p>" for _ in range(5))
+    page = f"<body><form id=page><div class=menu><a href=x>Home</a></div><div>{article}</div><div class=comments>Me too</div></form></body>"
+    assert main_text(page).count("\n\n") == 4 and "Me too" not in main_text(page)
+    assert "Your name" not in main_text(f"<body><div>{article}</div><form>Your name</form></body>")
+
+
+def test_deep_pages_take_linear_time():
+    text = "Far inside. " * 20
+    assert main_text("<div>" * 40_000 + f"<p>{text}</p>") == text.strip()
+    assert main_text("<div class=sidebar><p>" * 20_000 + "</p></div>" * 20_000 + f"<article><p>{text}</p></article>") == text.strip()
