@@ -38,19 +38,22 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, turn, message (unique id of a message), seq, kind
     (``delta``, ``edit`` or ``regenerate``), role and text. A null text adds
     nothing; a null kind is a delta; a null seq comes first; events of equal seq
-    follow by text; the role is that of the last event that names one. Other
-    columns are ignored.
+    follow by text; the role is that of the last event that names one, even if its text
+    is void. An event delivered twice counts once; an empty log gives no messages.
+    Other columns are ignored.
     """
     of_message = Window.partitionBy("conv_id", "message")
     seq = F.coalesce(F.col("seq").cast("long"), F.lit(-2 ** 63))
     log = events.select("conv_id", "turn", "message", seq.alias("seq"), "kind", "role", "text")
     latest = F.max(F.when(F.col("kind").isin(*RESETS), F.col("seq"))).over(of_message)
-    live = log.withColumn("reset", latest).where("reset IS NULL OR seq >= reset")
-    ordered = F.sort_array(F.collect_list(F.struct(
+    named = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(of_message)
+    live = log.withColumns({"reset": latest, "role": named, "turn": F.min("turn").over(of_message)}) \
+        .where("reset IS NULL OR seq >= reset")
+    ordered = F.sort_array(F.collect_set(F.struct(
         "seq", (~F.coalesce(F.col("kind").isin(*RESETS), F.lit(False))).alias("later"),
         F.coalesce("text", F.lit("")).alias("text"))))
     return live.groupBy("conv_id", "message").agg(
-        F.min("turn").alias("turn"), F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
+        F.min("turn").alias("turn"), F.max("role").alias("role"),
         F.array_join(F.transform(ordered, lambda e: e["text"]), "").alias("text"))
 
 

@@ -150,3 +150,15 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (1, None, None), (None, "u", "<p>a &lt; b</p>")], "page_id long, url string, html string")
     assert sorted((r["text"], r["n_chars"]) for r in extract_pages(pages).collect()) == [("", 0), ("", 0), ("a < b", 5)]
+
+
+def test_events_are_folded_whatever_they_repeat_or_leave_out(spark):
+    """Made-up events: the role stands in a void event only, and one delta was delivered twice."""
+    rows = [(1, 0, 10, 1, "delta", "assistant", "draft"), (1, None, 10, 2, "edit", None, "hi "), (1, None, 10, 3, "delta", None, "you"),
+            (1, None, 10, 3, "delta", None, "you"), (1, 1, 11, 1, "delta", "user", "a"), (1, 1, 11, 2, "edit", "user", None)]
+    events = spark.createDataFrame(rows, "conv_id long, turn long, message long, seq long, kind string, role string, text string")
+    found = sorted(tuple(r) for r in fold_events(events).select("message", "turn", "role", "text").collect())
+    assert found == [(10, 0, "assistant", "hi you"), (11, 1, "user", "")]
+    digests = conversation_digests(format_messages(fold_events(events.union(events))))
+    assert [(r["n_turns"], r["loss_chars"]) for r in digests.collect()] == [(2, 6)]
+    assert conversation_digests(format_messages(fold_events(events.limit(0)))).count() == 0
