@@ -8,9 +8,9 @@ gain the same score from the term, which is therefore computed once for the grou
 The greatest tf of each term bounds what a stratum can give to a query. Strata are
 visited from the highest bound down, until the bound falls below the k-th best score.
 
-The index is stored as blocks of documents, each searchable by itself, and a table of
-term frequencies. Queries meet the blocks in groups, and the best of all blocks are
-merged.
+The index is a table with the documents of each term, block by block, and a table of
+term frequencies. A search reads the rows of its own terms only, searches each block by
+itself and merges the best of all blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,18 +30,17 @@ from churnwise.llm.batches import slices, utf8_texts
 from churnwise.workspace import stored
 
 LENGTH_SHARE = 25  # percent of the normaliser that depends on a document's length
-BLOCK_DOCS = 8192
-BLOCK_TERMS = 1_500_000  # with repeats
+BLOCK_DOCS = 16_384  # of which 16-bit numbers can name each
+BLOCK_TERMS = 1_000_000  # with repeats
 HELD_TERMS = 500_000  # counted in a task before they are passed on
-QUERIES_AT_ONCE = 256
-BROADCAST_BYTES = 64 << 20  # of query terms that go to every executor; more of them are dealt out with the blocks
+QUERY_BYTES = 64 << 20  # of query terms that go to every executor; more of them are searched in turn
 
 #: Letters A-Z in lower case, digits and everything beyond ASCII make up terms.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 COUNT_SCHEMA = "term binary, documents long, terms long"
-BLOCK_SCHEMA = ("ids binary, normalisers binary, terms array<binary>, term_runs binary, "
-                "run_strata binary, run_tfs binary, run_starts binary, places binary")
+#: A term's documents by stratum, then falling tf. The row of the empty term has the ids and normalisers of all documents.
+BLOCK_SCHEMA = "block long, term binary, places binary, tfs binary"
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -69,27 +68,28 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def _block(docs: list[tuple[int, int, np.ndarray]], words: list[bytes]) -> pa.RecordBatch:
-    """One block of documents (normaliser, id, numbers of its terms)."""
+def _block(docs: list[tuple[int, int, np.ndarray]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The rows of one block of documents (normaliser, id, numbers of its terms)."""
     docs.sort(key=lambda doc: doc[:2])
-    normalisers, stratum = np.unique(np.array([m for m, _, _ in docs], np.int64), return_inverse=True)
-    ids = np.array([key for _, key, _ in docs], np.int64)
+    normalisers, ids = (np.array(column, np.int64) for column in list(zip(*docs, strict=True))[:2])
+    stratum = np.unique(normalisers, return_inverse=True)[1]
     owners = np.repeat(np.arange(len(docs)), [len(found) for _, _, found in docs])
     pairs, tfs = np.unique(np.concatenate([found for _, _, found in docs]).astype(np.int64) * len(docs) + owners,
                            return_counts=True)
     term, place = np.divmod(pairs, len(docs))
-    groups = term * len(normalisers) + stratum[place]
-    order = np.lexsort((-tfs, groups))
-    groups, tfs, place = groups[order], tfs[order], place[order]
-    starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]) | (tfs[1:] != tfs[:-1])])
-    run_terms, run_strata = np.divmod(groups[starts], len(normalisers))
-    columns = {
-        "ids": ids, "normalisers": normalisers, "term_runs": np.searchsorted(run_terms, np.arange(len(words) + 1)).astype(np.int32),
-        "run_strata": run_strata.astype(np.int32), "run_tfs": tfs[starts].astype(np.int32),
-        "run_starts": np.r_[starts, len(place)].astype(np.int32), "places": place.astype(np.int32)}
-    row = {"terms": pa.array([words], pa.list_(pa.binary())), **{name: pa.array([values.tobytes()], pa.binary()) for name, values in columns.items()}}
+    order = np.lexsort((-tfs, term * len(docs) + stratum[place]))
+    starts = np.searchsorted(term, np.arange(len(words) + 1))
+    name = xxhash.xxh3_64_intdigest(ids.tobytes()) >> 1
+
+    def lists(values: np.ndarray) -> pa.Array:
+        offsets = (starts * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+
     names = [field.split()[0] for field in BLOCK_SCHEMA.split(", ")]
-    return pa.RecordBatch.from_arrays([row[name] for name in names], names=names)
+    yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), *(pa.array([value], pa.binary()) for value in (
+        b"", ids.tobytes(), normalisers.tobytes()))], names=names)
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), name, np.int64)), pa.array(words, pa.binary()),
+                                      lists(place[order].astype(np.int16)), lists(tfs[order].astype(np.int32))], names=names)
 
 
 def _index(batches: Iterable[pa.RecordBatch], documents: int, all_terms: int) -> Iterator[pa.RecordBatch]:
@@ -101,10 +101,10 @@ def _index(batches: Iterable[pa.RecordBatch], documents: int, all_terms: int) ->
                 docs.append((m, key, np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))))
                 size += len(found)
             if len(docs) >= BLOCK_DOCS or size >= BLOCK_TERMS:
-                yield _block(docs, list(numbers))
+                yield from _block(docs, list(numbers))
                 docs, numbers, size = [], defaultdict(count().__next__), 0
     if docs:
-        yield _block(docs, list(numbers))
+        yield from _block(docs, list(numbers))
 
 
 def build_index(docs: DataFrame, folder: str) -> None:
@@ -120,7 +120,7 @@ def build_index(docs: DataFrame, folder: str) -> None:
     documents, all_terms = _totals(spark, folder)
     docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         partial(_index, documents=documents, all_terms=all_terms),
-        BLOCK_SCHEMA).write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/blocks")
+        BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
 
 
 def _totals(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -165,29 +165,43 @@ def best_of_block(block: dict[str, np.ndarray], found: np.ndarray, weights: np.n
     return good, scores[good]
 
 
-_NUMBERS = {"ids": np.int64, "normalisers": np.int64, "term_runs": np.int32, "run_strata": np.int32, "run_tfs": np.int32,
-            "run_starts": np.int32, "places": np.int32}
-
-
-def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            block = {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _NUMBERS.items()}
-            results = []
-            asked = batch["queries"][row].values
-            asked_terms = asked.field("terms")
-            places = pc.index_in(asked_terms.flatten().field("term"), value_set=batch["terms"][row].values)
-            places = places.fill_null(-1).to_numpy(zero_copy_only=False)
-            weights = asked_terms.flatten().field("weight").to_numpy()
-            ends = np.cumsum(pc.list_value_length(asked_terms).to_numpy())
-            for item, start, end in zip(asked.field("item_id").to_pylist(), np.r_[0, ends[:-1]], ends, strict=True):
-                known = places[start:end] >= 0
-                if known.any():
-                    found, scores = best_of_block(block, places[start:end][known], weights[start:end][known], k)
-                    results.append((np.full(len(found), item), block["ids"][found], scores))
-            if results:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*results, strict=True)],
-                                                 names=["item_id", "doc_id", "score"])
+def _loaded(rows: list[tuple[bytes, bytes, bytes]]) -> dict[str, np.ndarray]:
+    """A block's runs of documents with equal term, stratum and tf, from its rows (term, places, tfs)."""
+    _, ids, of_docs = rows[0]
+    normalisers, stratum = np.unique(np.frombuffer(of_docs, np.int64), return_inverse=True)
+    places, tfs = (np.frombuffer(b"".join(row[column] for row in rows[1:]), kind) for column, kind in ((1, np.int16), (2, np.int32)))
+    ends = np.cumsum([len(row[2]) // 4 for row in rows[1:]])
+    owners = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    groups = owners * len(normalisers) + stratum[places]
+    starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]) | (tfs[1:] != tfs[:-1])])
+    return {"ids": np.frombuffer(ids, np.int64), "normalisers": normalisers, "places": places, "run_tfs": tfs[starts],
+            "run_strata": stratum[places[starts]], "run_starts": np.r_[starts, len(places)],
+            "term_runs": np.searchsorted(owners[starts], np.arange(len(ends) + 1))}
+
+
+def _search(batches: Iterable[pa.RecordBatch], queries, k: int) -> Iterator[pa.RecordBatch]:
+    """The best documents of each block for each query; rows come sorted by block and term."""
+    def best(rows: list[tuple[bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+        if len(rows) < 2:
+            return
+        block, number, results = _loaded(rows), {term: i for i, (term, _, _) in enumerate(rows[1:])}, []
+        for item, weights in queries.value.items():
+            known = [(number[term], weight) for term, weight in weights if term in number]
+            if known:
+                found, scores = best_of_block(block, *np.array(known, np.int64).T, k)
+                results.append((np.full(len(found), item), block["ids"][found], scores))
+        if results:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*results, strict=True)],
+                                             names=["item_id", "doc_id", "score"])
+
+    name, rows = None, []
+    for batch in slices(batches, 4096):
+        for block, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if block != name:
+                yield from best(rows)
+                name, rows = block, []
+            rows.append(tuple(row))
+    yield from best(rows)
 
 
 def search_index(spark: SparkSession, folder: str, items: DataFrame, k: int) -> DataFrame:
@@ -203,17 +217,20 @@ def search_index(spark: SparkSession, folder: str, items: DataFrame, k: int) ->
         .mapInArrow(_query_terms, "item_id long, terms array<binary>")
     weight = F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.col("documents") + 1))).cast("long")
     weighted = wanted.select("item_id", F.explode("terms").alias("term")).groupBy("item_id", "term").count() \
-        .join(frequency, "term").select("item_id", F.struct("term", (weight * F.col("count")).alias("weight")).alias("term"))
-    queries = weighted.groupBy("item_id").agg(F.collect_list("term").alias("terms"))  # the terms of one text
-    groups = F.pmod(F.xxhash64("item_id"), F.lit(max(1, -(-items.count() // QUERIES_AT_ONCE))))
-    asked = stored(queries.groupBy(groups.alias("part")).agg(F.collect_list(F.struct("item_id", "terms")).alias("queries")), "queries")
-    size = asked.select(F.explode("queries.terms").alias("terms")).select(
-        F.sum(F.aggregate("terms", F.lit(0).cast("long"), lambda total, t: total + F.length(t["term"]) + 16))).first()[0] or 0
-    shards = 1 if size <= BROADCAST_BYTES else max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    asked = asked.select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    blocks = spark.read.parquet(f"{folder}/blocks").withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)))
-    found = blocks.join(F.broadcast(asked) if shards == 1 else asked, "shard").mapInArrow(
-        partial(_search, k=k), "item_id long, doc_id long, score long")
+        .join(frequency, "term").select("item_id", "term", (weight * F.col("count")).alias("weight"))
+    weighted = stored(weighted, "query-terms")
+    size = weighted.agg(F.sum(F.length("term") + 32)).first()[0] or 0
+    parts = max(1, -(-size // QUERY_BYTES))
+    blocks, found = spark.read.parquet(f"{folder}/blocks"), spark.createDataFrame([], "item_id long, doc_id long, score long")
+    for part in range(parts):
+        asked = weighted.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
+        queries: dict[int, list[tuple[bytes, int]]] = {}
+        for item, term, weight in asked.collect():  # QUERY_BYTES at most, but for a single greater text
+            queries.setdefault(item, []).append((bytes(term), weight))
+        wanted = asked.select("term").union(spark.range(1).select(F.lit(b"").alias("term"))).distinct()
+        found = found.union(blocks.join(wanted, "term", "left_semi").select("block", "term", "places", "tfs")
+                            .repartition("block").sortWithinPartitions("block", "term").mapInArrow(
+            partial(_search, queries=spark.sparkContext.broadcast(queries), k=k), found.schema))
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("item_id", "rank", "doc_id", "score")

@@ -56,7 +56,7 @@ def letters():
     return docs, items
 
 
-@pytest.mark.parametrize("limits", [{}, {"BLOCK_DOCS": 50, "HELD_TERMS": 3}, {"BROADCAST_BYTES": 0, "QUERIES_AT_ONCE": 2}])
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_DOCS": 50, "HELD_TERMS": 3}, {"QUERY_BYTES": 3000}])
 def test_ranked_search_equals_plain_scoring(spark, letters, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(lexical, name, value)
