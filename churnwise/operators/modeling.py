@@ -399,6 +399,14 @@ class ModelRegistry:
         self._write_text(f"{base}/{COMPLETE_MARKER}", "complete")
         return base
 
+    def folder(self, name: str, version: int) -> str:
+        """Where a model version lies; what belongs to it is stored beside it."""
+        return f"{self._dir(name)}/v{version}"
+
+    def run(self, name: str, version: int) -> dict:
+        """The run record of a model version."""
+        return json.loads(self._read_text(f"{self.folder(name, version)}/run"))
+
     def aliased(self, name: str, alias: str) -> int:
         """The version that an alias names."""
         return int(json.loads(self._read_text(f"{self._dir(name)}/aliases/{alias}"))["version"])

@@ -42,6 +42,8 @@ PRESET_B = "preset_b"
 OUTPUT_SCHEMA = T.StructType([T.StructField("prediction", T.IntegerType())])
 TEST_VIEW = [schema.KEY_COLUMN, schema.LABEL_COLUMN, "probability", "prediction"]
 RUNS_TABLE = "customer_care_churn_model_runs"
+RUN_SCHEMA = ("model_type string, n_estimators int, accuracy double, log_loss double, recall double, "
+              "dataset_size bigint, features_used array<string>")
 
 
 def model_name(model_type: str) -> str:
@@ -123,17 +125,26 @@ class Workspace:
         pipeline = M.churn_pipeline(categorical, numeric, preset, schema.LABEL_COLUMN, passthrough)
         return Fitted(M.fit(pipeline, train), preset, numeric, categorical, passthrough)
 
+    @property
+    def registry(self) -> M.ModelRegistry:
+        """Where models are kept under names made from all that they depend on."""
+        return M.ModelRegistry(self.spark, f"{shared_root(self.spark)}/churnwise/fitted-models")
+
+    def _made_from(self, model_type: str, passthrough: bool) -> str:
+        return repr((self.contents, self.gold.dtypes, self.seed, self.test_share, self.presets[model_type], passthrough))
+
+    def stored_name(self, model_type: str, passthrough: bool = False) -> str:
+        return hashlib.sha256(self._made_from(model_type, passthrough).encode()).hexdigest()[:32]
+
     def fitted(self, model_type: str, passthrough: bool = False) -> Fitted:
         """The stored model of this gold, split and preset; fitted and stored if there is none."""
-        preset = self.presets[model_type]
-        made_from = repr((self.contents, self.gold.dtypes, self.seed, self.test_share, preset, passthrough))
-        name = hashlib.sha256(made_from.encode()).hexdigest()[:32]
-        registry = M.ModelRegistry(self.spark, f"{shared_root(self.spark)}/churnwise/fitted-models")
+        preset, name = self.presets[model_type], self.stored_name(model_type, passthrough)
         numeric, categorical = M.split_features(self.gold.schema, schema.LABEL_COLUMN, schema.KEY_COLUMN)
-        if registry.versions(name):
-            return Fitted(registry.load(name)[0], preset, numeric, categorical, passthrough)
+        if self.registry.versions(name):
+            return Fitted(self.registry.load(name)[0], preset, numeric, categorical, passthrough)
         fitted = self.fit(preset, self.train, passthrough)
-        registry.register(name, fitted.model, feature_schema(self.gold), OUTPUT_SCHEMA, {"made_from": made_from})
+        self.registry.register(name, fitted.model, feature_schema(self.gold), OUTPUT_SCHEMA,
+                               {"made_from": self._made_from(model_type, passthrough)})
         return fitted
 
     def offered_features(self) -> list[str]:
@@ -146,7 +157,7 @@ def _register(spark: SparkSession, ws: Workspace, fitted: Fitted, environment: s
     registry = M.ModelRegistry(spark, root or fresh_folder(spark, "models"), environment)
     run = {"model_type": fitted.preset.model_type, "n_estimators": fitted.trees,
            "unsupported": fitted.preset.unsupported(), "features_used": fitted.features_used,
-           "dataset_size": ws.dataset_size, **(metrics or {})}
+           "dataset_size": ws.dataset_size, "training_rows": ws.train.count(), **(metrics or {})}
     path = registry.register(model_name(fitted.preset.model_type), fitted.model,
                              feature_schema(ws.gold), OUTPUT_SCHEMA, run)
     return registry, path
@@ -211,6 +222,14 @@ def train_with_numeric_features(spark: SparkSession, data_dir: str, presets: Dat
     return _train_and_score(spark, data_dir, PRESET_A, presets, passthrough=True)
 
 
+def record_runs(store: TableStore, runs: DataFrame) -> None:
+    """Add run records to the stored ones."""
+    # Each overwrite writes a new version folder, so reading the old version
+    # while writing the new one is safe.
+    history = store.read(RUNS_TABLE).unionByName(runs) if store.exists(RUNS_TABLE) else runs
+    store.overwrite(history, RUNS_TABLE, "Churn model run records", "runs")
+
+
 def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd", root: str | None = None,
                   store: TableStore | None = None) -> tuple[DataFrame, dict]:
     """Fit every preset on one split, evaluate on its test side, register, record runs."""
@@ -225,14 +244,8 @@ def train_presets(spark: SparkSession, ws: Workspace, environment: str = "prd",
         fitted_models[model_type] = (fitted, scored)
         records.append((model_type, fitted.trees, metrics["accuracy"], metrics["log_loss"], metrics["recall"],
                         ws.dataset_size, ws.offered_features()))
-    runs = spark.createDataFrame(records, "model_type string, n_estimators int, accuracy double, "
-                                          "log_loss double, recall double, dataset_size bigint, "
-                                          "features_used array<string>")
-    store = store or TableStore(spark, root, environment)
-    # Each overwrite writes a new version folder, so reading the old version
-    # while writing the new one is safe.
-    history = store.read(RUNS_TABLE).unionByName(runs) if store.exists(RUNS_TABLE) else runs
-    store.overwrite(history, RUNS_TABLE, "Churn model run records", "runs")
+    runs = spark.createDataFrame(records, RUN_SCHEMA)
+    record_runs(store or TableStore(spark, root, environment), runs)
     return runs, fitted_models
 
 
@@ -502,15 +515,25 @@ def score_distribution_by_month(spark: SparkSession, data_dir: str, presets: Dat
     return score_distribution(batch_score_subscribers(spark, data_dir, presets), files)
 
 
+def latest_outcomes(outcomes: DataFrame) -> DataFrame:
+    """What is known of each scored account and file: the outcome that was reported last."""
+    return outcomes.where("churned IS NOT NULL").groupBy(schema.SOURCE_FILE_COLUMN, schema.KEY_COLUMN).agg(
+        F.max(F.struct("reported_at", "churned"))["churned"].alias("churned"))
+
+
+def account_scores(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each scored account and file with its highest probability and its outcome, if known; without the placeholder account."""
+    by = [schema.SOURCE_FILE_COLUMN, schema.KEY_COLUMN]
+    highest = scores.where(F.col(schema.KEY_COLUMN) != schema.PLACEHOLDER_ACCOUNT).groupBy(*by).agg(
+        F.max("churn_probability").alias("churn_probability"))
+    return highest.join(latest_outcomes(outcomes), by, "left")
+
+
 def retention_precision(scores: DataFrame, outcomes: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Precision and recall of the accounts listed in each scoring file, as far as outcomes are known."""
-    by = [schema.SOURCE_FILE_COLUMN, schema.KEY_COLUMN]
-    accounts = scores.where(F.col(schema.KEY_COLUMN) != schema.PLACEHOLDER_ACCOUNT).groupBy(*by).agg(
-        (F.max("churn_probability") > threshold).alias("is_listed"))
-    known = outcomes.where("churned IS NOT NULL").groupBy(*by).agg(
-        F.max(F.struct("reported_at", "churned"))["churned"].alias("churned"))
+    accounts = account_scores(scores, outcomes).withColumn("is_listed", F.col("churn_probability") > threshold)
     hit = F.col("is_listed") & (F.col("churned") == 1)
-    counted = accounts.join(known, by, "left").groupBy(schema.SOURCE_FILE_COLUMN).agg(
+    counted = accounts.groupBy(schema.SOURCE_FILE_COLUMN).agg(
         F.count(F.lit(1)).alias("accounts"), F.count("churned").alias("observed"),
         F.count_if(F.col("churned") == 1).alias("churners"), F.count_if("is_listed").alias("listed"),
         F.count_if(hit).alias("true_positives"),
