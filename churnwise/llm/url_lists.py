@@ -31,11 +31,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """(category, pattern, valid_from, valid_to) of dated list entries; ``valid_to`` is exclusive, null if open.
 
     ``entries`` has category, pattern, listed_on (date) and action (``add`` or
-    ``remove``). Of several actions on one day, adding wins. Entries without
-    pattern or date, or with another action, count for nothing.
+    ``remove``). Of several actions on one day, adding wins. Case and final slashes
+    of patterns do not matter. Entries without pattern or date, or with another
+    action, count for nothing.
     """
     daily = entries.where("pattern IS NOT NULL AND listed_on IS NOT NULL AND action IN ('add', 'remove')") \
-        .groupBy("category", F.lower("pattern").alias("pattern"), F.col("listed_on").alias("valid_from")) \
+        .groupBy("category", F.rtrim(F.lower("pattern"), F.lit("/")).alias("pattern"), F.col("listed_on").alias("valid_from")) \
         .agg(F.max(F.col("action") == "add").alias("listed"))
     history = Window.partitionBy("category", "pattern").orderBy("valid_from")  # one row a day at most
     changes = daily.withColumn("before", F.lag("listed", 1, False).over(history)).where("listed != before")

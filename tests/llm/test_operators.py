@@ -137,13 +137,15 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = dt.date
     entries = spark.createDataFrame(
         [("ads", "Bad.example", day(2025, 1, 2), "add"), ("ads", "bad.example", day(2025, 1, 4), "remove"),
-         ("ads", "ok.example/p", day(2025, 1, 1), "add"), ("ads", None, day(2025, 1, 1), "add")],
+         ("ads", "ok.example/p/", day(2025, 1, 1), "add"), ("ads", None, day(2025, 1, 1), "add")],
         "category string, pattern string, listed_on date, action string")
     captures = spark.createDataFrame(
         [(f"https://www.bad.example/x{d}", dt.datetime(2025, 1, d, 12), d) for d in range(1, 6)]
         + [("http://OK.example:80/p/?q#f", dt.datetime(2025, 2, 1), 6), ("http://ok.example/", dt.datetime(2025, 2, 1), 7),
            (None, None, 8), ("no url", dt.datetime(2025, 2, 1), 9)], "url string, fetched_at timestamp, host int")
     assert sorted(r["host"] for r in match_url_lists(captures, entries).where("blocked").collect()) == [2, 3, 6]
+    bare = entries.replace("ok.example/p/", "ok.example/p")
+    assert sorted(r["host"] for r in match_url_lists(captures, bare).where("blocked").collect()) == [2, 3, 6]
     assert match_url_lists(captures, entries.limit(0)).count() == 9
 
 
