@@ -25,6 +25,7 @@ SCALE = 256
 BLOCK_ROWS = 8192
 QUERY_ROWS = 512
 _FIRST_ROWS = 64  # scored in full to get a first k-th best score
+_GROWTH = 8  # how many times the rows so far are searched before the bar is raised again
 
 BLOCK_SCHEMA = "dims int, ids binary, lists binary"
 BEST_SCHEMA = "query_id long, vec_id long, score long"
@@ -57,27 +58,44 @@ def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 
 
 def max_score(query: np.ndarray, lists: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places, scores) of the k best vectors of a block, ties to the smaller id; exact below 2**53."""
+    """(places, scores) of the k best vectors of a block, ties to the smaller id; exact below 2**53.
+
+    The block is searched in growing parts, each with the k-th best score of those before it as its bar.
+    """
     lowest, highest = lists.min(axis=1), lists.max(axis=1)
     most = np.maximum(query * lowest, query * highest)
     spread = most - np.minimum(query * lowest, query * highest)
     order = np.argsort(-spread, kind="stable")
-    first = query @ lists[:, :_FIRST_ROWS]
-    bar = np.partition(first, -k)[-k] if len(first) >= k else -np.inf
     rest = np.concatenate([np.cumsum(spread[order][::-1])[::-1], [0.0]])
-    # the essential lists leave less to gain than the gap between the usual score and the bar
-    essential = max(1, int(np.searchsorted(-rest, -max(0.0, bar - float(first.mean())))))
+    start, stop = 0, min(_FIRST_ROWS, len(ids))
+    places, scores = np.arange(stop), query @ lists[:, :stop]
+    usual = float(scores.mean()) if stop else 0.0
+    while True:
+        best = np.lexsort((ids[places], -scores))[:k]
+        places, scores = places[best], scores[best]
+        if stop == len(ids):
+            return places, scores
+        bar = scores[-1] if len(scores) == k else -np.inf
+        start, stop = stop, min(len(ids), _GROWTH * stop)
+        # the essential lists leave less to gain than the gap between the usual score and the bar
+        essential = max(1, int(np.searchsorted(-rest, -max(0.0, bar - usual))))
+        found, reached = _competitive(query, lists[:, start:stop], most, order, essential, bar)
+        places, scores = np.concatenate([places, start + found]), np.concatenate([scores, reached])
+
+
+def _competitive(query: np.ndarray, lists: np.ndarray, most: np.ndarray, order: np.ndarray, essential: int,
+                 bar: float) -> tuple[np.ndarray, np.ndarray]:
+    """(places, scores) of the vectors that reach the bar; lists beyond the essential ones are probed for those that still can."""
     chosen = order[:essential]
     places, scores = np.arange(lists.shape[1]), query[chosen] @ lists[chosen]
     while essential < len(order):
-        limit = scores + most[order[essential:]].sum()
-        alive = limit >= bar
+        alive = scores + most[order[essential:]].sum() >= bar
         places, scores = places[alive], scores[alive]
         more = order[essential:essential + max(4, len(order) // 8)]
         scores = scores + query[more] @ lists[np.ix_(more, places)]
         essential += len(more)
-    best = np.lexsort((ids[places], -scores))[:k]
-    return places[best], scores[best]
+    alive = scores >= bar
+    return places[alive], scores[alive]
 
 
 def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
