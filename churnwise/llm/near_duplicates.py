@@ -186,23 +186,31 @@ def region_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, i
     terms = np.empty(len(flat), np.int64)
     terms[order] = np.repeat(np.arange(len(starts)), frequencies)
     postings, bounds = owners[order], np.r_[0, np.cumsum(sizes)]
-    component, members = np.arange(len(sets)), np.ones(len(sets), np.int64)
+    component, members = np.arange(len(sets)), [[i] for i in range(len(sets))]
     links = []
     for i in np.argsort(sizes, kind="stable"):
-        if 2 * members[component[i]] > len(sets):
+        if 2 * len(members[component[i]]) > len(sets):
             continue
         mine = terms[bounds[i]:bounds[i + 1]]
         mine = mine[frequencies[mine] > 1]
+        if not len(mine):
+            continue
         counts = frequencies[mine]
-        places = np.arange(counts.sum()) + np.repeat(starts[mine] - np.r_[0, np.cumsum(counts)[:-1]], counts) \
-            if len(mine) else np.empty(0, np.int64)
-        common = np.bincount(postings[places], minlength=len(sets))
-        near = 100 * common >= LINK_PERCENT * (sizes + sizes[i] - common)
-        for other in np.unique(component[near]):
-            if other != component[i]:
-                links.append((int(nodes[i]), int(nodes[np.flatnonzero(near & (component == other))[0]])))
-                members[component[i]] += members[other]
-                component[component == other] = component[i]
+        found = postings[np.arange(counts.sum()) + np.repeat(starts[mine] - np.r_[0, np.cumsum(counts)[:-1]], counts)]
+        if len(found) < len(sets):  # few postings are sorted, so that short texts cost no pass over the region
+            others, common = np.unique(found, return_counts=True)
+        else:
+            common = np.bincount(found, minlength=len(sets))
+            others = np.flatnonzero(common)
+            common = common[others]
+        near = others[100 * common >= LINK_PERCENT * (sizes[others] + sizes[i] - common)]
+        for other in near[np.unique(component[near], return_index=True)[1]]:  # one of each component
+            if component[other] != component[i]:
+                links.append((int(nodes[i]), int(nodes[other])))
+                small, large = sorted((component[i], component[other]), key=lambda c: len(members[c]))
+                component[members[small]] = large
+                members[large] += members[small]
+                members[small] = []
     return links
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pytest
 
 from churnwise.llm.chat import conversation_digests, fold_events, format_messages
@@ -46,6 +47,38 @@ def test_near_duplicates(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def linked_groups(texts: dict[int, str]) -> dict[int, int]:
+    """The smallest id that each text is linked with, by comparing all pairs."""
+    sets = {}
+    for key, text in texts.items():
+        words = text.lower().split()
+        sets[key] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    name = {key: key for key in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((name[a], name[b]))
+                name = {key: low if n == high else n for key, n in name.items()}
+    return name
+
+
+@pytest.mark.parametrize("region_shingles", [400, 4_000_000])
+def test_links_equal_those_of_all_pairs(spark, region_shingles):
+    """Edited copies of a few texts that share a long passage; a small limit splits their region by pivots and blocks."""
+    rng = np.random.default_rng(11)
+    shared, texts = [f"s{i}" for i in range(30)], {}
+    for key in range(90):
+        words = [f"t{key % 7}x{i}" for i in range(45)] + shared
+        for place in rng.integers(0, 45, rng.integers(0, 5)):
+            words[place] = f"new{key}"
+        texts[key] = " ".join(words[rng.integers(0, 6):])
+    texts |= {90: "", 91: "one two", 92: "One  two", 93: " ".join(shared)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, region_shingles).collect()}
+    want = linked_groups(texts)
+    assert found == want and 10 < len(set(want.values())) < 80
+
+
 def test_one_row_of_near_copies_stays(spark, docs):
     rows = [*ROWS, (1, WORDS, 0), (2, "", 0), (4, "", 0), (6, "other " * 3000, 0)]
     kept = keep_one_of_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
