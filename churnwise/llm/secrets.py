@@ -3,7 +3,8 @@
 Three plain patterns report assignments, access keys and long hex strings as they
 stand. Private keys and signed tokens are only reported once their content has
 been decoded and its structure holds: nested DER lengths of the known key forms,
-the length-prefixed fields of an OpenSSH key, or the JSON header of a JWT.
+the length-prefixed fields of an OpenSSH key, or the JSON header of a JWT. Text that
+is itself encoded, such as a key file in a cluster's secret, is decoded and searched too.
 """
 
 from __future__ import annotations
@@ -34,15 +35,23 @@ _START = rf"(?:(?<![{_B64}])|(?<=\\[nrt]))"
 _DER_B64 = re.compile(rf"{_START}M[{_B64}]{{39,}}")
 _DER_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9a-f]{62,}|[0-9A-F]{62,})")
 _SSH = re.compile(rf"{_START}b3BlbnNzaC1rZXktdjE[{_B64}]+(?:\r?\n[{_B64}]+)*={{0,2}}")
-#: Lines of a key may be parted by white space, as in indented or joined text, or by escapes, as in JSON strings.
-_GAP = r"(?:\s|\\+[nrt])"
-_LINE = re.compile(rf"{_GAP}*([{_B64}]+)")
-_LINES = re.compile(rf"[{_B64}]+(?:{_GAP}+[{_B64}]+)*")
+#: What may part the lines of a key: comment or quotation marks at line starts, white space, escapes as in
+#: JSON strings, HTML line breaks, and the quotes around lines that are quoted one by one.
+_GAP = r"""(?:\n[ \t]*(?:\#+|//+|>+|\*+|;+|--)[ \t]+|\s|\\+[nrt]|<br\s*/?>|["'`]\s*(?:[+.,\\]\s*)?["'`])"""
+_LINE = re.compile(rf"{_GAP}*+([{_B64}]+)")
+_LINES = re.compile(rf"[{_B64}]++(?:{_GAP}++[{_B64}]++)*+")
 _NO_DATA = re.compile(rf"{_GAP}|=")
 _REST = re.compile(rf"[{_B64}]*={{0,2}}")
+#: Base64 or hex that may hold a text with a key in it, and what no text holds.
+_ENCODED = re.compile(rf"{_START}[{_B64}]{{60,}}")
+_ALL_HEX = re.compile(r"(?:[0-9a-f]{2}|[0-9A-F]{2})+")
+_NO_TEXT = re.compile(rb"[\x00-\x08\x0B\x0C\x0E-\x1F]")
+NESTED = 3  # encodings around a text that are taken off, one after another
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: Object identifiers of password-based encryption start with these bytes (PKCS#5 and PKCS#12).
+_BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 FOUND_SCHEMA = "spans array<struct<kind:string,start:int,end:int>>"
 _FOUND_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -81,9 +90,12 @@ def der_items(data: bytes, exact: bool = True) -> list[tuple[int, bytes]] | None
 
 
 def is_der_key(data: bytes) -> bool:
-    """A PKCS#1, SEC1 or PKCS#8 private key whose nested lengths all agree."""
+    """A PKCS#1, SEC1 or PKCS#8 private key, encrypted or not, whose nested lengths all agree."""
     outer = der_items(data, exact=False)
     fields = der_items(outer[0][1]) if outer and outer[0][0] == _SEQUENCE else None
+    if fields and [tag for tag, _ in fields] == [_SEQUENCE, _OCTETS]:
+        method = der_items(fields[0][1])
+        return bool(method) and method[0][0] == _OID and method[0][1].startswith(_BY_PASSWORD)
     if not fields or fields[0][0] != _INTEGER or len(fields[0][1]) != 1:
         return False
     tags = [tag for tag, _ in fields]
@@ -98,9 +110,10 @@ def is_der_key(data: bytes) -> bool:
 
 
 def der_key_size(start: bytes) -> int:
-    """Bytes of the SEQUENCE that starts here if a version number comes first in it, as in all key forms; else 0."""
+    """Bytes of the SEQUENCE that starts here if a version number or an encryption method comes first in it; else 0."""
     size = start[1] & 0x7F if start[1] & 0x80 else 0
-    if start[0] != _SEQUENCE or size > 4 or start[2 + size:4 + size] != bytes([_INTEGER, 1]):
+    first = start[2 + size:4 + size]
+    if start[0] != _SEQUENCE or size > 4 or not (first == bytes([_INTEGER, 1]) or first[:1] == bytes([_SEQUENCE])):
         return 0
     return 2 + size + (int.from_bytes(start[2:2 + size]) if size else start[1])
 
@@ -148,7 +161,45 @@ def _encoded_end(text: str, at: int, size: int) -> int:
     return 0
 
 
-def _encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+def _wrapped_end(text: str, at: int) -> int:
+    """Where base64 ends that starts at a place and is wrapped into lines of one width, the last of which may be shorter."""
+    line = _LINE.match(text, at)
+    width = len(line[1])
+    while len(line[1]) == width and (below := _LINE.match(text, line.end())) and len(below[1]) <= width:
+        line = below
+    return _REST.match(text, line.end()).end()
+
+
+def _kind_inside(encoded: str, nested: int) -> str | None:
+    """The kind of the first key in the text that base64 or hex stands for; None if it stands for no text or holds no key."""
+    forms = [_decode] + [bytes.fromhex] * bool(_ALL_HEX.fullmatch(encoded))
+    for decode in forms:
+        if not _NO_TEXT.search(decode(encoded[:60])):
+            for kind, _, _ in _encoded_keys(decode(encoded).decode("latin-1"), nested - 1):
+                return kind
+    return None
+
+
+def _nested_keys(text: str, nested: int) -> Iterator[tuple[str, int, int]]:
+    """Encoded texts that hold a key, each as a whole: on one line, or wrapped."""
+    end = tried = 0
+    for m in _ENCODED.finditer(text):
+        if m.start() < end:
+            continue
+        stops = [_REST.match(text, m.end()).end()]
+        if m.start() >= tried:
+            tried = _wrapped_end(text, m.start())
+            stops += [tried] * (tried > stops[0])
+        for stop in stops:
+            if kind := _kind_inside(text[m.start():stop], nested):
+                end = stop
+                yield kind, m.start(), stop
+                break
+
+
+def _encoded_keys(text: str, nested: int = NESTED) -> Iterator[tuple[str, int, int]]:
+    if nested:
+        yield from _nested_keys(text, nested)
     end = 0
     for m in _DER_B64.finditer(text):
         if m.start() >= end and (size := der_key_size(_decode(m[0][:40]))):

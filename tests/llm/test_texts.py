@@ -76,6 +76,40 @@ def test_keys_are_found_however_their_lines_are_joined():
                 assert [(k, text[a:b]) for k, a, b in find_secrets(text) if k.endswith("key")] == [(kind, gap.join(lines))], (kind, gap)
 
 
+def test_keys_are_found_inside_other_encodings_and_quotations():
+    """Made-up keys: an RSA key's form, an encrypted one's and those of things that are no private keys, with random content."""
+    rng = np.random.default_rng(8)
+    rsa = _long_der(0x30, _der(0x02, b"\0") + b"".join(_long_der(0x02, rng.bytes(200)) for _ in range(8)))
+    method, digest = (_der(0x30, _der(0x06, bytes.fromhex(oid)) + _der(0x30, rng.bytes(60))) for oid in ("2a864886f70d01050d", "608648016503040201"))
+    encrypted, no_key = (_long_der(0x30, first + _long_der(0x04, rng.bytes(300))) for first in (method, digest))
+    public = _long_der(0x30, method + _long_der(0x03, rng.bytes(300)))
+
+    def keys(text):
+        return [text[a:b] for kind, a, b in find_secrets(text) if kind == "der_key"]
+
+    def wrapped(data, width=64):
+        encoded = base64.b64encode(data).decode()
+        return [encoded[i:i + width] for i in range(0, len(encoded), width)]
+
+    for key in (rsa, encrypted):
+        lines = wrapped(key)
+        for gap in ("\n# ", "\n  // ", "\r\n> ", "<br>", "<br />\n", '"\n"', "' +\n  '", '\\n",\n"'):
+            assert keys(f"{gap}-----BEGIN-----{gap}{gap.join(lines)}{gap}-----END") == [gap.join(lines)], gap
+        file = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n"
+        once = base64.b64encode(file.encode()).decode()
+        twice = base64.b64encode(once.encode()).decode()
+        account = base64.b64encode(json.dumps({"type": "account", "key": file}).encode()).decode()
+        for value in (once, twice, account, file.encode().hex(), "\n".join(wrapped(file.encode(), 76))):
+            assert keys(f"data:\n  tls.key: {value}\n  other: x") == [value]
+    for other in (no_key, public):
+        assert keys("\n".join(wrapped(other))) == [] and keys(base64.b64encode("\n".join(wrapped(other)).encode()).decode()) == []
+
+
+def test_odd_runs_take_linear_time():
+    for run in ("\n#  " * 50_000, ("A" * 64 + "\n") * 20_000, "' " * 50_000, ("TUlJ" * 20 + " ") * 10_000):
+        assert find_secrets("M" + "I" * 60 + run) == []
+
+
 def test_article_is_taken_without_what_surrounds_it():
     long = "A sentence of the article that goes on for a while, as they do. " * 5
     html = f"""<html><head><title>no</title><style>p {{}}</style></head><body><header>Site</header><nav><ul><li><a>Home</a></ul></nav>
@@ -140,6 +174,8 @@ def test_max_score_equals_a_full_scan():
         want = np.lexsort((ids, -(query @ lists)))[:6]
         places, scores = max_score(query, lists, ids, 6)
         assert places.tolist() == want.tolist() and scores.tolist() == (query @ lists)[want].tolist()
+    few = max_score(query, lists[:, :3], ids[:3], 6)[0]
+    assert sorted(few.tolist()) == [0, 1, 2] and len(max_score(query, lists[:, :200] * 0, ids[:200], 6)[0]) == 6
 
 
 def test_region_links_connect_what_all_pairs_connect():
