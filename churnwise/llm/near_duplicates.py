@@ -199,11 +199,10 @@ def region_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, i
         found = postings[np.arange(counts.sum()) + np.repeat(starts[mine] - np.r_[0, np.cumsum(counts)[:-1]], counts)]
         if len(found) < len(sets):  # few postings are sorted, so that short texts cost no pass over the region
             others, common = np.unique(found, return_counts=True)
+            near = others[100 * common >= LINK_PERCENT * (sizes[others] + sizes[i] - common)]
         else:
             common = np.bincount(found, minlength=len(sets))
-            others = np.flatnonzero(common)
-            common = common[others]
-        near = others[100 * common >= LINK_PERCENT * (sizes[others] + sizes[i] - common)]
+            near = np.flatnonzero(100 * common >= LINK_PERCENT * (sizes + sizes[i] - common))
         for other in near[np.unique(component[near], return_index=True)[1]]:  # one of each component
             if component[other] != component[i]:
                 links.append((int(nodes[i]), int(nodes[other])))
