@@ -7,7 +7,9 @@ The join narrows the corpus down to regions in which links can lie:
    of them, so a document with too few shared hashes is linked with nothing.
 2. Of the shared hashes each document keeps the rarest. Linked documents still
    share one; what many documents have in common, like a licence text, no longer
-   brings them together. Documents that share a kept hash form a region.
+   brings them together. Documents that share a kept hash form a region. Hashes
+   that very many documents have are counted beforehand, while the sets are first
+   made, so that their rows need not meet in one task.
 3. A region too large for one task is split around pivots. Each document joins the
    cell of its nearest pivot and, by the triangle inequality, those other cells
    whose members can be within the linking distance. Cells are split again until
@@ -41,6 +43,9 @@ LINK_PERCENT = 75
 PREFIX_SHARE = 0.4  # of a document's hashes; must exceed 1 - LINK_PERCENT / 100
 REGION_SHINGLES = 4_000_000  # in the documents of a region that one task joins
 HELD_ROWS = 20_000  # of one hash, before it counts as the most frequent there is
+COMMON_HERE = 3  # sets among a few hundred neighbouring ones, for their hash to be counted beforehand
+COMMON_ROWS = 100  # of one hash, from which on they are spread over all tasks
+COMMON_HASHES = 100_000  # counted beforehand, at most: each must have more than this part of all rows
 PIVOTS = 8
 PIVOT_LEVELS = 2
 BROADCAST_ROWS = 2_000_000  # of three numbers each
@@ -67,21 +72,36 @@ def least_common(n):
     return F.greatest(F.lit(1), F.ceil((PREFIX_SHARE - (1 - t)) * t * n - 1e-9))
 
 
+DESCRIBED_SCHEMA = "doc_id long, n_shingles long, set_id long, common array<struct<hash:long,sets:long>>"
+
+
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and name of every set; the first of some neighbouring rows also tells which prefix hashes they share."""
     for batch in slices(batches):
         sets = [shingles(text) for text in utf8_texts(batch["text"])]
         names = [xxhash.xxh3_64_intdigest(s.tobytes()) if len(s) else 0 for s in sets]
+        prefixes = {name: s[:prefix_size(len(s))] for name, s in zip(names, sets, strict=True)}
+        hashes, counts = np.unique(np.concatenate(list(prefixes.values())), return_counts=True)
+        common = counts >= COMMON_HERE
+        pairs = pa.StructArray.from_arrays(
+            [pa.array(hashes[common].view(np.int64)), pa.array(counts[common].astype(np.int64))], names=["hash", "sets"])
+        ends = np.r_[0, np.full(len(sets), len(pairs))].astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(np.array(names, np.uint64).view(np.int64))], names=["doc_id", "n_shingles", "set_id"])
+             pa.array(np.array(names, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pairs)],
+            names=["doc_id", "n_shingles", "set_id", "common"])
 
 
 def _prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hashes of each set, once for all its copies in a task."""
+    seen = set()
     for batch in slices(batches):
-        sets = [s for text in utf8_texts(batch["text"]) if len(s := shingles(text))]
+        named = {xxhash.xxh3_64_intdigest(s.tobytes()): s for text in utf8_texts(batch["text"]) if len(s := shingles(text))}
+        sets = [s for name, s in named.items() if name not in seen]
         if sets:
             sizes = [prefix_size(len(s)) for s in sets]
-            names = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
+            names = np.array([name for name in named if name not in seen], np.uint64).view(np.int64)
+            seen.update(named)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([s[:k] for s, k in zip(sets, sizes, strict=True)]).view(np.int64)),
                  pa.array(np.repeat(names, sizes)), pa.array(np.repeat([len(s) for s in sets], sizes).astype(np.int32))],
@@ -94,10 +114,11 @@ SHARED_SCHEMA = "hash long, set_id long, n int, frequency int"
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of hashes that several sets have, with their frequency; rows come sorted by hash and set.
 
-    The rows of one hash are held until the next begins, or until there are so many
-    that the hash counts as most frequent.
+    Where the frequency is known beforehand it is kept. Else the rows of one hash are
+    held until the next begins, or until there are so many that the hash counts as
+    most frequent.
     """
-    held, hot = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int32)], None
+    held, hot, before = [np.empty(0, kind) for kind in (np.int64, np.int64, np.int32)], None, (None, None)
 
     def found(columns: list[np.ndarray], frequencies: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, frequencies.astype(np.int32))],
@@ -113,7 +134,15 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield found([c[several] for c in columns], frequency[several])
 
     for batch in batches:
-        columns = [batch[c].to_numpy() for c in ("hash", "set_id", "n")]
+        *columns, known = [batch[c].to_numpy() for c in ("hash", "set_id", "n", "frequency")]
+        if known.any():
+            keys, sets = columns[:2]
+            new = np.r_[(keys[0], sets[0]) != before, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])] & (known > 0)
+            before = keys[-1], sets[-1]
+            yield found([c[new] for c in columns], known[new])
+            columns = [c[known == 0] for c in columns]
+        if not len(columns[0]):
+            continue
         if hot is not None:
             same = columns[0] == hot[0]
             new = same & (np.r_[hot[1], columns[1][:-1]] != columns[1])
@@ -136,10 +165,13 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hubs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set linked with the first of its hash; rows come sorted by hash and set."""
+    """Each set linked with the first of its hash, or with a common hash itself; rows come sorted by hash and set."""
     key = hub = None
     for batch in batches:
-        keys, sets = batch["hash"].to_numpy(), batch["set_id"].to_numpy()
+        keys, sets, common = batch["hash"].to_numpy(), batch["set_id"].to_numpy(), batch["frequency"].to_numpy() > COMMON_ROWS
+        if common.any():
+            yield pa.RecordBatch.from_arrays([pa.array(sets[common]), pa.array(keys[common])], names=["set_id", "hub"])
+            keys, sets = keys[~common], sets[~common]
         if not len(keys):
             continue
         starts = np.flatnonzero(np.r_[keys[0] != key, keys[1:] != keys[:-1]])
@@ -151,16 +183,29 @@ def _hubs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["set_id", "hub"])
 
 
-def candidate_regions(docs: DataFrame) -> DataFrame:
+def _common_hashes(described: DataFrame) -> DataFrame:
+    """(hash, frequency) of hashes with a large part of all rows, of which there can be only COMMON_HASHES."""
+    rows = described.agg(F.sum("n_shingles")).first()[0] or 0
+    return described.select(F.explode("common").alias("of")).groupBy(F.col("of.hash").alias("hash")) \
+        .agg(F.least(F.sum("of.sets"), F.lit(2**31 - 1)).cast("int").alias("frequency")) \
+        .where(F.col("frequency") > max(COMMON_ROWS, rows // COMMON_HASHES))
+
+
+def _dealt_by_hash(rows: DataFrame, is_common) -> DataFrame:
+    """Rows of one hash together and sorted; those of common hashes spread by their sets."""
+    return rows.repartition("hash", F.when(is_common, F.col("set_id"))).sortWithinPartitions("hash", "set_id")
+
+
+def candidate_regions(docs: DataFrame, described: DataFrame) -> DataFrame:
     """(set_id, region) of the shingle sets that may be linked; linked sets are in one region."""
-    rows = docs.select("text").mapInArrow(_prefixes, "hash long, set_id long, n int")
-    shared = rows.repartition("hash").sortWithinPartitions("hash", "set_id").mapInArrow(_shared, SHARED_SCHEMA)
+    rows = docs.select("text").mapInArrow(_prefixes, "hash long, set_id long, n int") \
+        .join(F.broadcast(_common_hashes(described)), "hash", "left").fillna(0, ["frequency"])
+    shared = _dealt_by_hash(rows, F.col("frequency") > 0).mapInArrow(_shared, SHARED_SCHEMA)
     # a document's own shared hashes: never more than it has shingles
     own = shared.groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("frequency", "hash"))).alias("hashes"))
     rarest = own.withColumn("keep", F.size("hashes") - least_common(F.col("n")).cast("int") + 1).where("keep > 0") \
-        .select("set_id", F.explode(F.slice("hashes", F.lit(1), F.col("keep"))).alias("kept")) \
-        .select(F.col("kept.hash").alias("hash"), "set_id")
-    links = rarest.repartition("hash").sortWithinPartitions("hash", "set_id").mapInArrow(_hubs, "set_id long, hub long")
+        .select("set_id", F.explode(F.slice("hashes", F.lit(1), F.col("keep"))).alias("kept")).select("set_id", "kept.*")
+    links = _dealt_by_hash(rarest, F.col("frequency") > COMMON_ROWS).mapInArrow(_hubs, "set_id long, hub long")
     return connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
 
@@ -306,11 +351,11 @@ def near_duplicates(docs: DataFrame, region_shingles: int = REGION_SHINGLES) ->
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     folder = fresh_folder(spark, "shingle-sets")
-    docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long").write.parquet(folder)
+    docs.mapInArrow(_describe, DESCRIBED_SCHEMA).write.parquet(folder)
     described = spark.read.parquet(folder)
     named = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = named.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    regions = candidate_regions(docs.where("doc_id IS NOT NULL")).join(nodes, "set_id").select("region", "node")
+    regions = candidate_regions(docs.where("doc_id IS NOT NULL"), described).join(nodes, "set_id").select("region", "node")
     if regions.count() <= BROADCAST_ROWS:
         regions = F.broadcast(regions)
     members = docs.join(regions, docs["doc_id"] == regions["node"]).select("region", "node", "text") \

@@ -62,16 +62,31 @@ def linked_groups(texts: dict[int, str]) -> dict[int, int]:
     return name
 
 
-@pytest.mark.parametrize("region_shingles", [400, 4_000_000])
-def test_links_equal_those_of_all_pairs(spark, region_shingles):
-    """Edited copies of a few texts that share a long passage; a small limit splits their region by pivots and blocks."""
+def edited_copies(n: int, originals: int) -> dict[int, str]:
+    """Edited copies of a few texts that all share a long passage."""
     rng = np.random.default_rng(11)
     shared, texts = [f"s{i}" for i in range(30)], {}
-    for key in range(90):
-        words = [f"t{key % 7}x{i}" for i in range(45)] + shared
+    for key in range(n):
+        words = [f"t{key % originals}x{i}" for i in range(45)] + shared
         for place in rng.integers(0, 45, rng.integers(0, 5)):
             words[place] = f"new{key}"
         texts[key] = " ".join(words[rng.integers(0, 6):])
+    return texts
+
+
+def test_links_of_large_groups_equal_those_of_all_pairs(spark):
+    """Most shingles are in so many texts that their rows are spread over all tasks."""
+    texts = edited_copies(400, 2)
+    docs = spark.createDataFrame([*texts.items(), *((key + 400, texts[key]) for key in range(0, 400, 9))], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    want = linked_groups(texts)
+    assert found == want | {key + 400: want[key] for key in range(0, 400, 9)} and len(set(want.values())) > 1
+
+
+@pytest.mark.parametrize("region_shingles", [400, 4_000_000])
+def test_links_equal_those_of_all_pairs(spark, region_shingles):
+    """A small limit splits the region of the texts by pivots and blocks."""
+    shared, texts = [f"s{i}" for i in range(30)], edited_copies(90, 7)
     texts |= {90: "", 91: "one two", 92: "One  two", 93: " ".join(shared)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, region_shingles).collect()}
