@@ -14,6 +14,7 @@ import pytest
 from churnwise.llm import hard_negatives as negatives
 from churnwise.llm import lexical
 from churnwise.llm.fingerprints import fingerprint, fingerprints, likeness, with_likeness
+from churnwise.llm.search import nearest_vectors
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -128,3 +129,12 @@ def test_fingerprints_of_odd_texts(spark):
     assert [near for _, _, near in found] == [1, 1, pytest.approx(0.9, abs=0.1), 0, 0, 1]
     assert found[0][1] == "" and all(one for _, one, _ in found[1:])
     assert with_likeness(named.limit(0), {"near": ("one", "two")}).count() == 0
+
+
+def test_blocks_copied_over_tasks_are_not_broadcast(spark, capsys):
+    """The copies are many times the size that the tables suggest to the planner."""
+    rows = spark.createDataFrame([(i, i % 2, [i / 9, 1.0]) for i in range(9)], "vec_id long, label int, embedding array<double>")
+    nearest_vectors(rows, rows, 2).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin [shard") == 1
+    assert "BroadcastHashJoin [shard" not in plans
