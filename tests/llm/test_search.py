@@ -135,6 +135,7 @@ def test_blocks_copied_over_tasks_are_not_broadcast(spark, capsys):
     """The copies are many times the size that the tables suggest to the planner."""
     rows = spark.createDataFrame([(i, i % 2, [i / 9, 1.0]) for i in range(9)], "vec_id long, label int, embedding array<double>")
     nearest_vectors(rows, rows, 2).explain()
+    negatives.hard_negatives(rows, rows).explain()
     plans = capsys.readouterr().out
-    assert plans.count("SortMergeJoin [shard") == 1
-    assert "BroadcastHashJoin [shard" not in plans
+    assert plans.count("SortMergeJoin [shard") == 1 and plans.count("SortMergeJoin [row") == 2
+    assert "BroadcastHashJoin [shard" not in plans and "BroadcastHashJoin [row" not in plans
