@@ -30,6 +30,14 @@ def test_cached_ids_equal_the_tokenizers():
     assert isinstance(ids.tokenizer, Tokenizer)
 
 
+def test_cached_ids_do_not_pile_up_in_a_worker():
+    ids, most = ChunkIds(TOKENIZER), 0
+    for number in range(250_000):
+        ids.of_text(b"%d" % number)
+        most = max(most, len(ids))
+    assert most <= 200_000
+
+
 def test_damaged_records_are_noticed(tmp_path):
     path = tmp_path / "records"
     path.write_bytes(frame(b"one") + frame(b""))
