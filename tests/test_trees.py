@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnwise.operators import modeling as M
-from churnwise.operators.trees import fit_boosted_trees
+from churnwise.operators.trees import Bins, fit_boosted_trees
 
 PRESET = M.BoostedPreset("made_up", 7, 0.3, 3, min_child_samples=5)
 
@@ -56,3 +56,13 @@ def test_unusable_rows_are_refused(spark, encoded):
         M.fit_trees(pipeline, encoders, vectors.where("y > 1"))
     with pytest.raises(Exception, match="labels must be 0 or 1"):
         M.fit_trees(pipeline, encoders, vectors.withColumn("y", F.lit(2)))
+
+
+def test_columns_of_few_values_share_a_code():
+    """Twenty columns of two categories take four numbers a row, from which each column can be read."""
+    bins = Bins([np.array([0.5])] * 40, np.repeat(np.arange(20), 2))
+    assert bins.sizes == [729, 729, 729, 9]
+    places = np.random.default_rng(3).integers(0, 3, (20, 50))
+    codes = [sum(places[c] * bins.worth[c] for c in np.flatnonzero(bins.code == code)) for code in range(4)]
+    for column in range(20):
+        assert (bins.digits(column)[codes[bins.code[column]]] == places[column]).all()
